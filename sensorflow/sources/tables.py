@@ -15,21 +15,34 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one file with one row group is scanned by a single task; the
+    round-robin repartition lets every core parse it. Large tables scan into many more
+    partitions than there are cores and are returned untouched, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_readings(spark: SparkSession, folder: str, name: str = "readings") -> DataFrame:
     """The full observation export: 13 text columns."""
-    return spark.read.schema(RAW_SCHEMA).parquet(table_path(folder, name))
+    return spread(spark.read.schema(RAW_SCHEMA).parquet(table_path(folder, name)))
 
 
 def read_narrow_readings(spark: SparkSession, folder: str, name: str = "readings_narrow") -> DataFrame:
     """The narrow export: six text columns, no station codes or coordinates."""
-    return spark.read.schema(NARROW_SCHEMA).parquet(table_path(folder, name))
+    return spread(spark.read.schema(NARROW_SCHEMA).parquet(table_path(folder, name)))
 
 
 def read_csv_lines(spark: SparkSession, folder: str, name: str = "readings_csv") -> DataFrame:
     """Lines of CSV export files: (file_name, line_no, line)."""
-    return spark.read.schema("file_name string, line_no bigint, line string").parquet(table_path(folder, name))
+    return spread(spark.read.schema("file_name string, line_no bigint, line string").parquet(table_path(folder, name)))
 
 
 def read_message_table(spark: SparkSession, folder: str, name: str = "climate_messages") -> DataFrame:
     """Messages as a Kafka source delivers them, stored as a table (batch read)."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
