@@ -34,27 +34,40 @@ def clean_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+MERGE_PARTITIONS = ("year", "month")
+
+
+def write_clean_table(clean: DataFrame, table: str) -> None:
+    """Write a clean table partitioned by year and month, the layout merges expect."""
+    clean.write.mode("overwrite").partitionBy(*MERGE_PARTITIONS).parquet(table)
+
+
+def read_clean_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(table).select(*columns)
+
+
 def merge_clean_rows(spark: SparkSession, table: str, batch: DataFrame) -> int:
     """Append to the clean table at ``table`` the distinct batch rows it does not hold yet.
 
     Rows already in the table are never changed or removed, so merging the same batch
-    again adds nothing. Rows are matched on every column, NULL equal to NULL. Returns the
-    number of rows added.
+    again adds nothing. Rows are matched on every column, NULL equal to NULL. The table is
+    partitioned by year and month, and both are join keys, so Spark's dynamic partition
+    pruning reads only the months the batch touches. Returns the number of rows added.
     """
-    existing = spark.read.parquet(table)
-    columns = existing.columns
-    incoming = batch.select(*columns).dropDuplicates()
-    cond = None
+    columns = batch.columns
+    existing = read_clean_table(spark, table, columns)
+    incoming = batch.dropDuplicates()
+    cond = (incoming["year"] == existing["year"]) & (incoming["month"] == existing["month"])
     for c in columns:
-        term = incoming[c].eqNullSafe(existing[c])
-        cond = term if cond is None else cond & term
+        if c not in MERGE_PARTITIONS:
+            cond = cond & incoming[c].eqNullSafe(existing[c])
     new_rows = incoming.join(existing, cond, "left_anti")
     staged = new_run_dir(spark, "merge-staging")
     new_rows.write.parquet(staged)
-    staged_rows = spark.read.parquet(staged)
+    staged_rows = spark.read.parquet(staged).select(*columns)
     added = staged_rows.count()
     if added:
-        staged_rows.write.mode("append").parquet(table)
+        staged_rows.write.mode("append").partitionBy(*MERGE_PARTITIONS).parquet(table)
     return added
 
 
@@ -65,10 +78,12 @@ def incremental_clean_merge(spark: SparkSession, folder: str) -> DataFrame:
     """
     use_utc(spark)
     table = new_run_dir(spark, "clean-merged")
-    clean_observations(read_readings(spark, folder), L).write.parquet(table)
+    initial = clean_observations(read_readings(spark, folder), L)
+    columns = initial.columns
+    write_clean_table(initial, table)
     batch = clean_observations(export_rows(spark, folder), L)
     merge_clean_rows(spark, table, batch)
     again = merge_clean_rows(spark, table, batch)
     if again:
         raise RuntimeError(f"merging the same batch twice added {again} rows")
-    return spark.read.parquet(table)
+    return read_clean_table(spark, table, columns)
