@@ -26,6 +26,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False) -> DataFrame:
+    """Join on ``keys`` taken from ``left``; with ``null_safe`` NULL keys match each other."""
+    if not null_safe:
+        return left.join(right, list(keys), how)
+    renamed = right.select(*[F.col(k).alias(f"__lk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond: Column | None = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"__lk_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"__lk_{k}" for k in keys])
+
+
 def join_lookup(
     big: DataFrame,
     small: DataFrame,
@@ -33,19 +45,16 @@ def join_lookup(
     how: str = "left",
     null_safe: bool = False,
     max_rows: int = BROADCAST_ROW_LIMIT,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Join ``big`` with a lookup ``small`` on ``keys`` (equality; NULL-safe if asked).
 
-    The key columns are taken from ``big``; the lookup's other columns are appended.
+    The key columns are taken from ``big``; the lookup's other columns are appended. When
+    the caller has already materialised the lookup and knows its row count, it passes
+    ``small_rows`` and the lookup is used as it is.
     """
-    small = materialize(small)
-    side = F.broadcast(small) if small.count() <= max_rows else small
-    if not null_safe:
-        return big.join(side, list(keys), how)
-    renamed = side.select(*[F.col(k).alias(f"__lk_{k}") for k in keys], *[c for c in small.columns if c not in keys])
-    cond: Column | None = None
-    for k in keys:
-        term = big[k].eqNullSafe(renamed[f"__lk_{k}"])
-        cond = term if cond is None else cond & term
-    joined = big.join(renamed, cond, how)
-    return joined.drop(*[f"__lk_{k}" for k in keys])
+    if small_rows is None:
+        small = materialize(small)
+        small_rows = small.count()
+    side = F.broadcast(small) if small_rows <= max_rows else small
+    return key_join(big, side, keys, how, null_safe)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.values import percentage
 from sensorflow.layout import DEFAULT_LAYOUT, Layout
-from sensorflow.operators.joins import join_lookup, materialize
+from sensorflow.operators.joins import join_lookup, key_join, materialize
 from sensorflow.operators.reports import sort_by_metric
 
 
@@ -132,10 +132,11 @@ def exact_percentile_thresholds(
             F.col("_q")[3].alias("hi1"),
         )
     )
-    result = materialize(_rank_in_brackets(clean, brackets, layout))
+    groups = brackets.count()
+    result = materialize(_rank_in_brackets(clean, brackets, groups, layout))
     missed = result.filter(F.col("low").isNull() | F.col("high").isNull()).select(s)
     if missed.limit(1).count() > 0:
-        widened = join_lookup(brackets, missed.withColumn("_miss", F.lit(True)), [s], how="left", null_safe=True)
+        widened = key_join(brackets, missed.withColumn("_miss", F.lit(True)), [s], how="left", null_safe=True)
         widened = widened.select(
             s, "n", "_min", "_max", "r0", "r1",
             *[
@@ -143,13 +144,15 @@ def exact_percentile_thresholds(
                 for c in ("lo0", "hi0", "lo1", "hi1")
             ],
         )
-        result = _rank_in_brackets(clean, materialize(widened), layout)
+        result = _rank_in_brackets(clean, materialize(widened), groups, layout)
     return result
 
 
-def _rank_in_brackets(clean: DataFrame, brackets: DataFrame, layout: Layout) -> DataFrame:
+def _rank_in_brackets(clean: DataFrame, brackets: DataFrame, groups: int, layout: Layout) -> DataFrame:
     s, v = layout.sensor, layout.value
-    joined = join_lookup(clean.select(s, v), brackets.drop("n", "_min", "_max"), [s], how="inner", null_safe=True)
+    joined = join_lookup(
+        clean.select(s, v), brackets.drop("n", "_min", "_max"), [s], how="inner", null_safe=True, small_rows=groups
+    )
     val = F.col(v)
     below = joined.groupBy(s).agg(
         F.sum(F.when(val < F.col("lo0"), 1).otherwise(0)).alias("below0"),
@@ -168,8 +171,10 @@ def _rank_in_brackets(clean: DataFrame, brackets: DataFrame, layout: Layout) ->
     )
     ordered = Window.partitionBy(s, "bound").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     histogram = histogram.withColumn("cum", F.sum("cnt").over(ordered))
-    ranked = join_lookup(histogram, below, [s], how="inner", null_safe=True)
-    ranked = join_lookup(ranked, brackets.select(s, "n", "r0", "r1"), [s], how="inner", null_safe=True)
+    # The histogram, the counts below and the brackets are all small (per group and bracket),
+    # so these joins are left to adaptive execution.
+    ranked = key_join(histogram, below, [s], how="inner", null_safe=True)
+    ranked = key_join(ranked, brackets.select(s, "n", "r0", "r1"), [s], how="inner", null_safe=True)
     position = F.when(F.col("bound") == 0, F.col("below0")).otherwise(F.col("below1")) + F.col("cum")
     target = F.when(F.col("bound") == 0, F.col("r0")).otherwise(F.col("r1"))
     start = position - F.col("cnt")
@@ -178,5 +183,5 @@ def _rank_in_brackets(clean: DataFrame, brackets: DataFrame, layout: Layout) ->
         F.max(F.when(F.col("bound") == 0, F.col("v"))).alias("low"),
         F.max(F.when(F.col("bound") == 1, F.col("v"))).alias("high"),
     )
-    out = join_lookup(brackets.select(s, "n"), picked, [s], how="left", null_safe=True)
+    out = key_join(brackets.select(s, "n"), picked, [s], how="left", null_safe=True)
     return out.select(s, "low", "high", F.col("n").alias("readings"))
