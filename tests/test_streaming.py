@@ -131,3 +131,20 @@ def test_processing_time_trigger(spark, every):
     stream = read_messages(spark, Transport.files(feed, pathGlobFilter="*.parquet"))
     run = hourly.run_update_stream(hourly.hourly_stream(stream, "Departamento"), os.path.join(base, "sink"), os.path.join(base, "cp"), every=every)
     assert run.input_rows == 4
+
+
+def test_memory_sink_update_mode(spark):
+    from sensorflow.streaming.sinks import write_stream
+
+    base = tempfile.mkdtemp(prefix="stream-memory-")
+    scratch = os.path.join(base, "scratch")
+    feed = os.path.join(base, "feed")
+    os.makedirs(feed)
+    _write_step(spark, scratch, 0)
+    with open(os.path.join(scratch, "step-0.parquet"), "rb") as src, open(os.path.join(feed, "step-0.parquet"), "wb") as dst:
+        dst.write(src.read())
+    stream = read_messages(spark, Transport.files(feed, pathGlobFilter="*.parquet"))
+    query = write_stream(hourly.hourly_stream(stream, "Departamento"), sink="memory", every=None, query_name="hourly_memory")
+    query.awaitTermination()
+    got = {(r.Departamento, r.readings) for r in spark.sql("SELECT * FROM hourly_memory").collect()}
+    assert got == {("A", 2), ("B", 1)}
