@@ -85,6 +85,18 @@ def outlier_rates_by_department(clean: DataFrame, layout: Layout = DEFAULT_LAYOU
     return _rates(flagged, [layout.region, layout.sensor])
 
 
+def station_outlier_rates(clean: DataFrame, layout: Layout = DEFAULT_LAYOUT, accuracy: int = 10000) -> DataFrame:
+    """Per (station, sensor): outlier share against the sensor type's global bounds.
+
+    A station whose readings fall outside the range most stations report points to a
+    faulty or drifting sensor rather than to a sensor type with a wide range. Highest share
+    first, ties by station and sensor.
+    """
+    flagged = outlier_flags(clean.select(layout.station, layout.sensor, layout.value), layout, accuracy)
+    rates = _rates(flagged, [layout.station, layout.sensor])
+    return sort_by_metric(rates, "outlier_pct", [layout.station, layout.sensor])
+
+
 def exact_percentile_thresholds(
     clean: DataFrame,
     layout: Layout = DEFAULT_LAYOUT,

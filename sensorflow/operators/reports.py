@@ -117,6 +117,28 @@ def daily_station_precipitation_totals(clean: DataFrame, layout: Layout = DEFAUL
     )
 
 
+def daily_department_precipitation(clean: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Per (department, year, month, day): reporting stations and their precipitation.
+
+    Readings are summed per station first, then pooled per department: ``stations``
+    counts the stations with a precipitation reading that day (NULL station a station),
+    ``total`` sums their daily totals, and ``mean_station_total`` is the rainfall a typical
+    station saw, which the mean-of-readings ranking does not give. Both steps are partial
+    aggregations, so a hot station is reduced to one row per day inside each task.
+    """
+    day_keys = ["year", "month", "day"]
+    per_station = (
+        precipitation_rows(clean, layout)
+        .groupBy(layout.region, layout.station, *day_keys)
+        .agg(F.sum(layout.value).alias("station_total"))
+    )
+    return per_station.groupBy(layout.region, *day_keys).agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.sum("station_total").alias("total"),
+        F.avg("station_total").alias("mean_station_total"),
+    )
+
+
 def top_sensors(clean: DataFrame, layout: Layout = DEFAULT_LAYOUT, n: int = 10) -> DataFrame:
     """The ``n`` sensors with most clean rows; ties by sensor ascending, NULL first."""
     counts = clean.groupBy(layout.sensor).agg(F.count(F.lit(1)).alias("readings"))

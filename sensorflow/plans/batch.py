@@ -136,6 +136,10 @@ def daily_station_precipitation_totals(spark: SparkSession, folder: str) -> Data
     return reports.daily_station_precipitation_totals(clean_table(spark, folder), L)
 
 
+def daily_department_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_department_precipitation(clean_table(spark, folder), L)
+
+
 def top_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_sensors(clean_table(spark, folder), L)
 
@@ -177,6 +181,10 @@ def outlier_rates(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.outlier_rates(clean_table(spark, folder), L)
 
 
+def station_outlier_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return outliers.station_outlier_rates(clean_table(spark, folder), L)
+
+
 def outlier_rates_by_department(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.outlier_rates_by_department(clean_table(spark, folder), L)
 

@@ -224,3 +224,13 @@ WHERE coalesce(Latitud IS NOT NULL AND ({_coord('Latitud')} IS NULL OR abs({_coo
    OR coalesce(Longitud IS NOT NULL AND ({_coord('Longitud')} IS NULL OR abs({_coord('Longitud')}) > 180), false)
 GROUP BY ALL
 """
+
+DAILY_DEPARTMENT_PRECIPITATION_SQL = _on_clean("""
+, per_station AS (
+  SELECT Departamento, CodigoEstacion, year, month, day, sum(ValorObservado) AS station_total
+  FROM clean WHERE contains(DescripcionSensor, 'PRECIPITACI') GROUP BY ALL
+)
+SELECT Departamento, year, month, day, count(*) AS stations, sum(station_total) AS total,
+       avg(station_total) AS mean_station_total
+FROM per_station GROUP BY ALL
+""").replace("FROM valid\n)\n,", "FROM valid\n),", 1)

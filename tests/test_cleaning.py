@@ -194,3 +194,14 @@ def test_lenient_values_and_nullify(spark):
     assert math.isnan(got[5][0]) and got[5][1] is None
     tokens = spark.createDataFrame([("NA",), (" NaN",), ("N/D",), ("",), ("null",)], "c string")
     assert [r.c for r in cleaning.nullify_missing(tokens).collect()] == [None, " NaN", "N/D", None, None]
+
+
+def test_station_outlier_rates_sum_to_sensor_rates(spark, sf0001):
+    from sensorflow.plans import batch
+
+    clean = batch.clean_table(spark, sf0001)
+    per_station = outliers.station_outlier_rates(clean).groupBy("DescripcionSensor").agg(
+        F.sum("outliers").alias("o"), F.sum("readings").alias("n")
+    )
+    per_sensor = outliers.outlier_rates(clean).select("DescripcionSensor", F.col("outliers").alias("o"), F.col("readings").alias("n"))
+    assert per_station.exceptAll(per_sensor).count() == 0 and per_sensor.exceptAll(per_station).count() == 0
