@@ -18,9 +18,14 @@ from sensorflow.plans import exports, messages
 from sensorflow.sources.tables import read_message_table
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def scale_dir(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def table(sf001):
-    return pq.read_table(os.path.join(sf001, "climate_messages.parquet")).to_pylist()
+def table(scale_dir):
+    return pq.read_table(os.path.join(scale_dir, "climate_messages.parquet")).to_pylist()
 
 
 def _object(payload):
@@ -33,7 +38,7 @@ def _object(payload):
     return obj if isinstance(obj, dict) else None
 
 
-def test_schema_check_matches_python(spark, sf001, table):
+def test_schema_check_matches_python(spark, scale_dir, table):
     counts = Counter()
     for row in table:
         obj = _object(row["value"])
@@ -41,26 +46,26 @@ def test_schema_check_matches_python(spark, sf001, table):
             counts[None] += 1
         else:
             counts.update(set(obj))
-    got = {r.key_name: (r.messages, r.expected) for r in messages.message_schema_check(spark, sf001).collect()}
+    got = {r.key_name: (r.messages, r.expected) for r in messages.message_schema_check(spark, scale_dir).collect()}
     want = {k: (n, k in READING_COLUMNS) for k, n in counts.items()}
     for name in READING_COLUMNS:
         want.setdefault(name, (0, True))
     assert got == want
 
 
-def test_offset_continuity_matches_python(spark, sf001, table):
+def test_offset_continuity_matches_python(spark, scale_dir, table):
     by_part = {}
     for row in table:
         by_part.setdefault((row["topic"], row["partition"]), []).append(row["offset"])
-    got = {(r.topic, r.partition): tuple(r)[2:] for r in messages.offset_continuity(spark, sf001).collect()}
+    got = {(r.topic, r.partition): tuple(r)[2:] for r in messages.offset_continuity(spark, scale_dir).collect()}
     for key, offs in by_part.items():
         lo, hi, distinct = min(offs), max(offs), len(set(offs))
         assert got[key] == (lo, hi, len(offs), distinct, hi - lo + 1 - distinct)
     assert len(got) == len(by_part)
 
 
-def test_decode_reads_payload_fields(spark, sf001, table):
-    decoded = {(r.partition, r.offset): r for r in messages.decode_messages(spark, sf001).collect()}
+def test_decode_reads_payload_fields(spark, scale_dir, table):
+    decoded = {(r.partition, r.offset): r for r in messages.decode_messages(spark, scale_dir).collect()}
     assert len(decoded) == len(table)
     checked = 0
     for row in table:
@@ -89,8 +94,8 @@ def test_encode_then_decode_round_trip(spark, sf0001):
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
 
 
-def test_late_messages_match_running_maximum(spark, sf001):
-    msgs = read_message_table(spark, sf001)
+def test_late_messages_match_running_maximum(spark, scale_dir):
+    msgs = read_message_table(spark, scale_dir)
     kept = ops.precipitation_observations(msgs).select("partition", "offset", "timestamp", F.col("FechaObservacion").alias("time"))
     rows = sorted(kept.collect(), key=lambda r: (r.timestamp, r.partition, r.offset))
     latest = None
@@ -102,12 +107,12 @@ def test_late_messages_match_running_maximum(spark, sf001):
             if end <= wm:
                 late.add((r.partition, r.offset, r.timestamp))
         latest = r.time if latest is None else max(latest, r.time)
-    got = {(r.partition, r.offset, r.timestamp) for r in messages.late_messages(spark, sf001).collect()}
+    got = {(r.partition, r.offset, r.timestamp) for r in messages.late_messages(spark, scale_dir).collect()}
     assert got == late
 
 
-def test_quarantine_reasons(spark, sf001, table):
-    got = {(r.partition, r.offset): r.reason for r in messages.message_quarantine(spark, sf001).collect()}
+def test_quarantine_reasons(spark, scale_dir, table):
+    got = {(r.partition, r.offset): r.reason for r in messages.message_quarantine(spark, scale_dir).collect()}
     for row in table:
         obj = _object(row["value"])
         if obj is None and row["value"] is not None:
@@ -122,8 +127,8 @@ def test_backfill_equals_stream_on_one_batch(spark, sf0001):
     assert backfill.exceptAll(stream).count() == 0 and stream.exceptAll(backfill).count() == 0
 
 
-def test_csv_file_checks_match_python(spark, sf001):
-    lines = pq.read_table(os.path.join(sf001, "readings_csv.parquet")).to_pylist()
+def test_csv_file_checks_match_python(spark, scale_dir):
+    lines = pq.read_table(os.path.join(scale_dir, "readings_csv.parquet")).to_pylist()
     files = {}
     for row in sorted(lines, key=lambda r: (r["file_name"], r["line_no"])):
         text = row["line"]
@@ -132,7 +137,7 @@ def test_csv_file_checks_match_python(spark, sf001):
         if row["line_no"] == 1 and text.startswith("\ufeff"):
             text = text[1:]
         files.setdefault(row["file_name"], []).append(text)
-    got = {r.file_name: tuple(r)[1:] for r in exports.csv_file_checks(spark, sf001).collect()}
+    got = {r.file_name: tuple(r)[1:] for r in exports.csv_file_checks(spark, scale_dir).collect()}
     for name, texts in files.items():
         header = texts[0]
         blank = sum(1 for t in texts if t == "")
@@ -146,8 +151,8 @@ def test_csv_file_checks_match_python(spark, sf001):
         assert got[name] == want, name
 
 
-def test_csv_export_rows_match_python(spark, sf001):
-    lines = pq.read_table(os.path.join(sf001, "readings_csv.parquet")).to_pylist()
+def test_csv_export_rows_match_python(spark, scale_dir):
+    lines = pq.read_table(os.path.join(scale_dir, "readings_csv.parquet")).to_pylist()
     files = {}
     for row in sorted(lines, key=lambda r: (r["file_name"], r["line_no"])):
         text = row["line"].removesuffix("\r")
@@ -162,5 +167,5 @@ def test_csv_export_rows_match_python(spark, sf001):
             fields = next(csv.reader([t]))[:13]
             fields += [""] * (13 - len(fields))
             want[tuple(f if f != "" else None for f in fields)] += 1
-    got = Counter(tuple(r) for r in exports.export_rows(spark, sf001).collect())
+    got = Counter(tuple(r) for r in exports.export_rows(spark, scale_dir).collect())
     assert got == want
