@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, in DuckDB's dialect, over a ``readings`` view.
+"""Equivalent SQL for the batch jobs, in DuckDB's dialect, over a ``readings`` view.
 
 Each constant states, in plain SQL, what the job of the same name in ``batch`` returns.
 The tests run them in DuckDB and compare with the Spark jobs. Statements are built on a

@@ -1,4 +1,4 @@
-"""Batch jobs over the observation export agree with their reference SQL in DuckDB."""
+"""Batch jobs over the observation export agree with their equivalent SQL in DuckDB."""
 
 from __future__ import annotations
 
