@@ -169,3 +169,12 @@ def test_csv_export_rows_match_python(spark, scale_dir):
             want[tuple(f if f != "" else None for f in fields)] += 1
     got = Counter(tuple(r) for r in exports.export_rows(spark, scale_dir).collect())
     assert got == want
+
+
+def test_offset_continuity_matches_sql(spark, scale_dir):
+    from sensorflow.plans import messages_sql
+    from tests.compare import duck, same_rows
+
+    want = duck(messages_sql.OFFSET_CONTINUITY_SQL, {"climate_messages": os.path.join(scale_dir, "climate_messages.parquet")})
+    ok, why = same_rows(messages.offset_continuity(spark, scale_dir).collect(), want)
+    assert ok, why
