@@ -4,8 +4,9 @@ Each document is the set of its word shingles. Universal hash functions give a s
 whose bands serve as bucket keys; documents that share a bucket are candidates, and every
 link is confirmed on the full sets. Documents with equal sets are one class from the start,
 so that thousands of copies cost as much as one. Candidates are compared with one centre
-per bucket first; only documents that this leaves in different groups are compared further,
-which is as good as comparing all candidates, since groups are all that is asked for.
+per bucket first, which settles most of them. Buckets that still hold several groups, such as
+those of a passage that many documents quote, go through finer bands; what these connect is
+compared block by block inside the tasks, which return only the links that join groups.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 from sensorflow.llm.common import Memo, store, text_key
 from sensorflow.llm.components import connected_components
 
-BANDS, ROWS = 32, 4
+#: Number of bands and of hash functions in each: of the first search, and of the finer one.
+WIDE, FINE = (32, 4), (100, 10)
+_BLOCK = 512
 _RNG = np.random.default_rng(20240229)
-_MUL = (_RNG.integers(0, 2**32, BANDS * ROWS, dtype=np.uint64) | 1).astype(np.uint32)[:, None]
-_ADD = _RNG.integers(0, 2**32, BANDS * ROWS, dtype=np.uint64).astype(np.uint32)[:, None]
+_MUL = (_RNG.integers(0, 2**32, FINE[0] * FINE[1], dtype=np.uint64) | 1).astype(np.uint32)[:, None]
+_ADD = _RNG.integers(0, 2**32, FINE[0] * FINE[1], dtype=np.uint64).astype(np.uint32)[:, None]
 _MIX = _RNG.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BAND = _RNG.integers(0, 2**63, BANDS, dtype=np.uint64)
+_BAND = _RNG.integers(0, 2**63, FINE[0], dtype=np.uint64)
 
 
 def shingles(text: str | None, width: int, words: dict) -> np.ndarray:
@@ -38,26 +41,22 @@ def shingles(text: str | None, width: int, words: dict) -> np.ndarray:
         return np.empty(0, np.uint64)
     h = np.fromiter(map(words.__getitem__, found), np.uint64, len(found))
     n = min(width, len(h))
-    out = np.full(len(h) - n + 1, _MIX[63] * np.uint64(n), np.uint64)
+    out = np.full(len(h) - n + 1, _MIX[63 - n], np.uint64)
     for i in range(n):
         out += h[i : len(h) - n + 1 + i] * _MIX[i]
     return np.unique(out)
 
 
-def signature(items: np.ndarray) -> np.ndarray:
-    """The smallest value of every universal hash function over the items."""
+def band_keys(items: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One key per band from the smallest value of every universal hash function."""
     low = (items ^ (items >> np.uint64(32))).astype(np.uint32)
-    out = np.full(len(_MUL), 2**32 - 1, np.uint32)
-    for i in range(0, len(low), 1024):
-        np.minimum(out, (low[i : i + 1024] * _MUL + _ADD).min(1), out=out)
-    return out
-
-
-def band_keys(sig: np.ndarray) -> np.ndarray:
-    rows = sig.reshape(BANDS, ROWS).astype(np.uint64)
-    out = _BAND.copy()
-    for i in range(ROWS):
-        out = (out ^ rows[:, i]) * _MIX[i]
+    mul, add = _MUL[: bands * rows], _ADD[: bands * rows]
+    least, step = np.full(len(mul), 2**32 - 1, np.uint32), 131_072 // len(mul)
+    for i in range(0, len(low), step):
+        np.minimum(least, (low[i : i + step] * mul + add).min(1), out=least)
+    out = _BAND[:bands].copy()
+    for column in least.reshape(bands, rows).astype(np.uint64).T:
+        out = (out ^ column) * _MIX[0]
         out ^= out >> np.uint64(29)
     return out.view(np.int64)
 
@@ -76,7 +75,7 @@ def _sketch(width: int):
                 n.append(len(items))
                 one.append(int(items.sum().view(np.int64)) if len(items) else 0)
                 two.append(int(((items ^ (items >> np.uint64(31))) * _MIX[9]).sum().view(np.int64)) if len(items) else 0)
-                keys.append(band_keys(signature(items)).tobytes() if len(items) else None)
+                keys.append(band_keys(items, *WIDE).tobytes() if len(items) else None)
             yield pa.record_batch([ids, batch.column(2), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(keys, pa.binary())], ["id", "key", "n_shingles", "h1", "h2", "bands"])
 
     return run
@@ -85,7 +84,43 @@ def _sketch(width: int):
 def _buckets(batches):
     for batch in batches:
         keys = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64)
-        yield pa.record_batch([pa.array(keys), pa.array(np.repeat(batch.column(0).to_numpy(), BANDS))], ["bucket", "id"])
+        yield pa.record_batch([pa.array(keys), pa.array(np.repeat(batch.column(0).to_numpy(), WIDE[0]))], ["bucket", "id"])
+
+
+def _fine_buckets(batches):
+    for batch in batches:
+        for i in range(0, batch.num_rows, 1000):
+            part = batch.slice(i, 1000)
+            keys = [band_keys(np.frombuffer(x.as_buffer(), np.uint64), *FINE) for x in part.column(1)]
+            yield pa.record_batch([pa.array(np.concatenate(keys)), pa.array(np.repeat(part.column(0).to_numpy(), FINE[0]))], ["bucket", "id"])
+
+
+def joining_links(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links of the sets at the places ``asked`` to any of the sets, as few as connect the same."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    items = np.concatenate(sets)
+    order = np.argsort(items, kind="stable")
+    items, owner, group, out = items[order], np.repeat(np.arange(len(sets)), sizes)[order], np.arange(len(sets)), []
+    for x in asked:
+        start, end = np.searchsorted(items, sets[x], "left"), np.searchsorted(items, sets[x], "right")
+        n = end - start
+        both = np.bincount(owner[np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sets))
+        near = np.flatnonzero(100 * both >= percent * (sizes + sizes[x] - both))
+        groups, first = np.unique(group[near], return_index=True)
+        if len(groups) > 1:
+            out += [(int(ids[x]), int(ids[near[i]])) for g, i in zip(groups, first, strict=True) if g != group[x]]
+            group[np.isin(group, groups)] = groups[0]
+    return out
+
+
+def _compare(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        low = table.column("low")[0].as_py()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("items")]
+        links = joining_links(table.column("id").to_numpy(), sets, np.flatnonzero(table.column("part").to_numpy() == low), percent)
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+
+    return run
 
 
 def _sets(width: int):
@@ -118,8 +153,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     included. ``key`` is :func:`text_key` of the row. Documents without words are linked with
     nothing. Rows that share an id are one document for the links and stay separate rows. A
     row without an id has the group's smallest id, or NULL where no row of its set has one.
-    Candidates share one of 32 bands of 4 hashes: a pair at the threshold of 0.8 is missed
-    with a chance under one in ten million.
+    Candidates share one of 32 bands of 4 hashes; a pair at the threshold of 0.8 is missed with
+    a chance under one in ten million, and in the finer search with about one in 80,000.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), text_key(text_col).alias("key"))
     sketch = store(rows.mapInArrow(_sketch(width), "id long, key long, n_shingles long, h1 long, h2 long, bands binary"), "sketches")
@@ -146,10 +181,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = store(confirmed(shared.where("id <> centre").groupBy(F.col("id").alias("a")).agg(F.min("centre").alias("b"))), "confirmed")
     now = grouped(links)
     mixed = now.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("bucket")
-    open_rows = store(now.join(mixed, "bucket"), "open")
-    other = open_rows.select("bucket", F.col("id").alias("other"), F.col("component").alias("theirs"))
-    pairs = open_rows.join(other, "bucket").where("component < theirs").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    links = links.unionByName(confirmed(pairs))
+    unsettled = store(now.join(mixed, "bucket").select("id").distinct().join(sets, "id"), "unsettled")
+    fine = store(unsettled.mapInArrow(_fine_buckets, "bucket long, id long"), "fine-buckets")
+    meet = fine.join(fine.groupBy("bucket").agg(F.min("id").alias("centre")), "bucket").where("id <> centre")
+    family = connected_components(meet.select(F.col("id").alias("a"), F.col("centre").alias("b")))
+    parts = family.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
+    member = family.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    member = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    member = member.join(unsettled, F.col("node") == F.col("id")).select("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "items")
+    links = links.unionByName(member.groupBy("component", "low", "high").applyInArrow(_compare(percent), "a long, b long"))
     doubles = sketch.where("n_shingles > 0 and id is not null").join(same.select("n_shingles", "h1", "h2", "first"), ["n_shingles", "h1", "h2"])
     if sketch.where("id is not null").groupBy("id").count().where("count > 1").limit(1).count():
         links = links.unionByName(doubles.select(F.col("id").alias("a"), F.col("first").alias("b")))
