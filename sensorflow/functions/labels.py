@@ -1,32 +1,28 @@
 """Normalised sensor labels: case, accents and blanks ignored.
 
 Spark SQL has no Unicode normaliser, so the canonical decomposition is applied in two
-JVM-side steps: precomposed Latin letters are translated to their base letter, and
+JVM-side steps: precomposed letters of any script are translated to their base letter, and
 combining marks left over from already-decomposed text are removed. The translation table
 is derived from the Unicode database at import time rather than written out by hand.
 """
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Blocks that hold the precomposed Latin letters with diacritics.
-_LATIN_BLOCKS = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
-
-
 def _base_letter_table() -> tuple[str, str]:
     sources, targets = [], []
-    for block_start, block_end in _LATIN_BLOCKS:
-        for code in range(block_start, block_end + 1):
-            char = chr(code)
-            decomposed = unicodedata.normalize("NFD", char)
-            base = "".join(c for c in decomposed if not unicodedata.combining(c))
-            if decomposed != char and len(base) == 1 and base != char:
-                sources.append(char)
-                targets.append(base)
+    for char in map(chr, range(0x80, sys.maxunicode + 1)):
+        if unicodedata.decomposition(char)[:1] in ("", "<"):
+            continue
+        base = "".join(c for c in unicodedata.normalize("NFD", char) if not unicodedata.category(c).startswith("M"))
+        if len(base) == 1 and base != char:
+            sources.append(char)
+            targets.append(base)
     return "".join(sources), "".join(targets)
 
 

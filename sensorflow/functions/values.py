@@ -10,6 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Decimal numbers and the names of NaN and infinity. A cast alone also takes suffixes
+# (``5F``) and hexadecimal text.
+_NUMBER = r"(?i)^[\x00-\x20]*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)[\x00-\x20]*\z"
+
+
+def _decimal(text: Column) -> Column:
+    return F.when(text.rlike(_NUMBER), text).try_cast("double")
+
+
 def parse_number(text: Column) -> Column:
     """Exported value text as a double.
 
@@ -17,7 +26,7 @@ def parse_number(text: Column) -> Column:
     decimal comma is misread: ``12,5`` is 125.0. Outer blanks are ignored; ``NaN`` and
     ``Infinity`` give those values; other text gives NULL.
     """
-    return F.regexp_replace(text.cast("string"), ",", "").try_cast("double")
+    return _decimal(F.regexp_replace(text.cast("string"), ",", ""))
 
 
 def is_usable_number(value: Column) -> Column:
@@ -37,7 +46,7 @@ def parse_timestamp(text: Column, pattern: str = "yyyy MMM dd hh:mm:ss a") -> Co
 
 def parse_coordinate(text: Column) -> Column:
     """Coordinate text as a double, outer blanks ignored, commas kept (``4,6`` is NULL)."""
-    return F.trim(text).try_cast("double")
+    return _decimal(F.trim(text))
 
 
 def percentage(part: Column, whole: Column) -> Column:

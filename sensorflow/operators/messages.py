@@ -63,8 +63,13 @@ def payload_text(value: str = "value") -> Column:
 
 
 def json_object(value: str = "value") -> Column:
-    """The payload as a map of its top-level keys, NULL unless it is one complete JSON object."""
-    return F.from_json(payload_text(value), "map<string,string>")
+    """The payload as a map of its top-level keys, NULL unless it is one complete JSON object.
+
+    Read as the only element of an array, since the parser ignores what follows an object.
+    """
+    wrapped = F.concat(F.lit("["), payload_text(value), F.lit("]"))
+    found = F.from_json(wrapped, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(payload_text(value).rlike(r"^\s*\{[\s\S]*\}\s*\z") & (F.size(found) == 1), found[0])
 
 
 def decode_payload(value: str = "value") -> Column:

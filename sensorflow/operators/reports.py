@@ -117,6 +117,10 @@ def daily_station_precipitation_totals(clean: DataFrame, layout: Layout = DEFAUL
     )
 
 
+#: Value that stations report when a reading is missing.
+MISSING_READING = -9999.0
+
+
 def daily_department_precipitation(clean: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Per (department, year, month, day): reporting stations and their precipitation.
 
@@ -124,11 +128,13 @@ def daily_department_precipitation(clean: DataFrame, layout: Layout = DEFAULT_LA
     counts the stations with a precipitation reading that day (NULL station a station),
     ``total`` sums their daily totals, and ``mean_station_total`` is the rainfall a typical
     station saw, which the mean-of-readings ranking does not give. Both steps are partial
-    aggregations, so a hot station is reduced to one row per day inside each task.
+    aggregations, so a hot station is reduced to one row per day inside each task. The value
+    that stands for a missing reading is left out.
     """
     day_keys = ["year", "month", "day"]
     per_station = (
         precipitation_rows(clean, layout)
+        .filter(F.col(layout.value) != MISSING_READING)
         .groupBy(layout.region, layout.station, *day_keys)
         .agg(F.sum(layout.value).alias("station_total"))
     )

@@ -228,7 +228,7 @@ GROUP BY ALL
 DAILY_DEPARTMENT_PRECIPITATION_SQL = _on_clean("""
 , per_station AS (
   SELECT Departamento, CodigoEstacion, year, month, day, sum(ValorObservado) AS station_total
-  FROM clean WHERE contains(DescripcionSensor, 'PRECIPITACI') GROUP BY ALL
+  FROM clean WHERE contains(DescripcionSensor, 'PRECIPITACI') AND ValorObservado <> -9999 GROUP BY ALL
 )
 SELECT Departamento, year, month, day, count(*) AS stations, sum(station_total) AS total,
        avg(station_total) AS mean_station_total

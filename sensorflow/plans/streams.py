@@ -1,24 +1,27 @@
 """Streaming jobs over a folder of message files (or, with a transport, a Kafka topic).
 
-Each job streams ``climate_messages`` from the folder, taking message files in arrival
-order a few at a time, with a checkpoint, to completion (``availableNow``), then returns
-the table the stream wrote, read back. Running a job again with the same checkpoint and
+Each job streams ``climate_messages`` from the folder, with a checkpoint, to completion
+(``availableNow``), then returns the table the stream wrote, read back. All files that wait
+are one trigger, since a table's files are in no order of arrival. Running a job again with the same checkpoint and
 sink resumes where the previous run stopped.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.layout import DEFAULT_LAYOUT
-from sensorflow.sources.tables import table_path
+from sensorflow.sources.tables import read_message_table, table_path
 from sensorflow.sources.topic import Transport, read_messages
 from sensorflow.streaming import hourly, ingest
 from sensorflow.workspace import new_run_dir, use_utc
 
 L = DEFAULT_LAYOUT
+_log = logging.getLogger(__name__)
 
 HOURLY_PRECIPITATION_SCHEMA = (
     "window_start timestamp, window_end timestamp, Departamento string, mean double, readings bigint"
@@ -48,13 +51,16 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def message_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def message_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None, transport: Transport | None = None) -> DataFrame:
     """The ``climate_messages`` table of ``folder`` as a stream.
 
-    The table is either a folder of message files, taken in modification order
-    ``files_per_trigger`` at a time, or a single file, read from its folder by name.
+    The table is either a folder of message files or a single file, read from its folder by
+    name. Set ``files_per_trigger`` only for files whose modification order is their order of
+    arrival. With a ``transport``, such as a Kafka topic, that is read instead.
     """
     use_utc(spark)
+    if transport:
+        return read_messages(spark, transport, files_per_trigger=files_per_trigger)
     path = table_path(folder, "climate_messages")
     if _is_directory(spark, path):
         transport = Transport.files(path)
@@ -63,9 +69,11 @@ def message_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1)
     return read_messages(spark, transport, files_per_trigger=files_per_trigger)
 
 
-def run_hourly_precipitation(spark: SparkSession, folder: str, paths: StreamPaths) -> hourly.StreamRun:
+def run_hourly_precipitation(
+    spark: SparkSession, folder: str, paths: StreamPaths, transport: Transport | None = None
+) -> hourly.StreamRun:
     """Consume the available messages into the hourly precipitation state and sink."""
-    agg = hourly.hourly_stream(message_stream(spark, folder), L.region, L, precipitation_only=True)
+    agg = hourly.hourly_stream(message_stream(spark, folder, transport=transport), L.region, L, precipitation_only=True)
     return hourly.run_update_stream(agg, paths.sink, paths.checkpoint)
 
 
@@ -78,7 +86,25 @@ def hourly_precipitation_result(spark: SparkSession, paths: StreamPaths) -> Data
 
 def hourly_precipitation_stream(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "hourly-precipitation")
-    run_hourly_precipitation(spark, folder, paths)
+    run = run_hourly_precipitation(spark, folder, paths)
+    _log.warning("hourly precipitation: %d of %d rows dropped as late", run.rows_dropped_by_watermark, run.input_rows)
+    return hourly_precipitation_result(spark, paths)
+
+
+def hourly_precipitation_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly precipitation of messages that come in two deliveries, with a stop between.
+
+    The earlier half by time of arrival is consumed first; when the rest has been delivered, the
+    job starts again from its checkpoint with its windows and watermark.
+    """
+    use_utc(spark)
+    messages = read_message_table(spark, folder)
+    half = messages.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    base, paths = new_run_dir(spark, "deliveries"), StreamPaths.fresh(spark, "hourly-precipitation-restart")
+    early = F.coalesce(F.col("timestamp") < F.lit(half), F.lit(True))
+    for delivery in (messages.filter(early), messages.filter(~early)):
+        delivery.write.mode("append").parquet(table_path(base, "climate_messages"))
+        run_hourly_precipitation(spark, base, paths)
     return hourly_precipitation_result(spark, paths)
 
 

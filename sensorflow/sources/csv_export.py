@@ -52,7 +52,7 @@ def normalized_line(line_no: Column, line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Number of fields by CSV rules: commas inside double quotes do not split."""
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(line, '"[^"]*"', "")
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 
@@ -66,7 +66,7 @@ def csv_file_checks(lines: DataFrame) -> DataFrame:
     """Per export file: header check and counts of blank, header, data, short and long lines."""
     text = _with_headers(lines)
     blank = F.col("text") == ""
-    header = F.col("text") == F.col("header")
+    header = F.col("text").eqNullSafe(F.col("header"))
     data = ~blank & ~header
     fields = field_count(F.col("text"))
     n = len(READING_COLUMNS)
@@ -85,16 +85,18 @@ def rebuild_files(lines: DataFrame, folder: str) -> str:
     """Write the data lines of each export file, in order, under ``folder/file_name=...``.
 
     Blank lines and lines equal to the file's header are left out, so the folder reads as
-    headerless CSV.
+    headerless CSV. A file whose first line is missing keeps all its lines.
     """
     text = _with_headers(lines)
-    data = text.filter((F.col("text") != "") & (F.col("text") != F.col("header")))
+    data = text.filter((F.col("text") != "") & ~F.col("text").eqNullSafe(F.col("header")))
     (
         data.select("file_name", "line_no", F.col("text").alias("value"))
+        .repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
         .drop("line_no")
         .write.mode("overwrite")
         .partitionBy("file_name")
+        .option("lineSep", "\n")
         .text(folder)
     )
     return folder
@@ -109,6 +111,7 @@ def read_rebuilt_files(spark: SparkSession, folder: str) -> DataFrame:
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
+        .option("lineSep", "\n")
         .csv(folder)
     )
     return _empty_to_null(df.select(*READING_COLUMNS), READING_COLUMNS)

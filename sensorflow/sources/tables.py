@@ -19,11 +19,11 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A table stored as one file with one row group is scanned by a single task; the
-    round-robin repartition lets every core parse it. Large tables scan into many more
-    partitions than there are cores and are returned untouched, so no shuffle is added.
+    round-robin repartition lets every core parse it. A scan of eight or more partitions is
+    about a gigabyte or more and is returned untouched, however many cores there are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, 8):
         return df.repartition(cores)
     return df
 

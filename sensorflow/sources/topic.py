@@ -61,7 +61,7 @@ def read_messages(
         return reader.load()
     if transport.kind == "files":
         if not streaming:
-            return spark.read.schema(MESSAGE_SCHEMA).parquet(transport.path)
+            return spark.read.schema(MESSAGE_SCHEMA).options(**transport.options).parquet(transport.path)
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)

@@ -18,10 +18,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sensorflow.layout import DEFAULT_LAYOUT, Layout
 from sensorflow.operators.messages import decode_messages, hourly_means, timed_observations
+from sensorflow.workspace import exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -50,26 +50,35 @@ def hourly_stream(
 
 @dataclass
 class StreamRun:
-    """What one run of a streaming job did."""
+    """What one run of a streaming job did.
+
+    Spark counts the dropped rows after it has combined a task's rows of the same group.
+    """
 
     batches: int
     input_rows: int
     rows_dropped_by_watermark: int
 
 
-def _summarise(query) -> StreamRun:
-    progress = [p for p in query.recentProgress if p is not None]
-    dropped = 0
-    rows = 0
-    for p in progress:
-        rows += int(p.get("numInputRows", 0) or 0)
-        for op in p.get("stateOperators", []) or []:
-            dropped += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return StreamRun(batches=len(progress), input_rows=rows, rows_dropped_by_watermark=dropped)
+class _Tally:
+    """Sums over all triggers of a query, of which Spark keeps only the latest."""
+
+    def __init__(self):
+        self.query, self.last, self.run = None, None, StreamRun(0, 0, 0)
+
+    def update(self) -> StreamRun:
+        for p in self.query.recentProgress if self.query else []:
+            if self.last is None or (p["batchId"], p["timestamp"]) > self.last:
+                self.last = (p["batchId"], p["timestamp"])
+                self.run.batches += 1
+                self.run.input_rows += int(p.get("numInputRows", 0) or 0)
+                self.run.rows_dropped_by_watermark += sum(int(s.get("numRowsDroppedByWatermark", 0) or 0) for s in p.get("stateOperators") or [])
+        return self.run
 
 
-def _epoch_writer(sink: str):
+def _epoch_writer(sink: str, tally: _Tally):
     def write(batch: DataFrame, epoch_id: int) -> None:
+        tally.update()
         batch.write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={epoch_id}")
 
     return write
@@ -88,29 +97,31 @@ def run_update_stream(
     trigger until stopped; this call then returns the started query's summary after it
     has processed all available input.
     """
+    tally = _Tally()
     writer = (
         aggregate.writeStream.outputMode("update")
-        .foreachBatch(_epoch_writer(sink))
+        .foreachBatch(_epoch_writer(sink, tally))
         .option("checkpointLocation", checkpoint)
     )
     if query_name:
         writer = writer.queryName(query_name)
     if every:
         query = writer.trigger(processingTime=every).start()
+        tally.query = query
         query.processAllAvailable()
         query.stop()
     else:
         query = writer.trigger(availableNow=True).start()
+        tally.query = query
         query.awaitTermination()
-    return _summarise(query)
+    return tally.update()
 
 
 def latest_state(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
     """Each group's current value: its row from the latest micro-batch that emitted it."""
-    try:
-        emitted = spark.read.parquet(sink)
-    except AnalysisException:
+    if not exists(spark, sink):
         return spark.createDataFrame([], schema)
+    emitted = spark.read.parquet(sink)
     values = [c for c in emitted.columns if c not in keys and c != BATCH_COLUMN]
     latest = emitted.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -7,12 +7,12 @@ sink overwrites a micro-batch's own folder if that batch is replayed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sensorflow.layout import DEFAULT_LAYOUT, Layout
 from sensorflow.operators.messages import typed_observations
+from sensorflow.workspace import exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -72,19 +72,10 @@ def dedupe_redelivered(messages: DataFrame, table: str, checkpoint: str, every:
             .agg(F.min(F.struct("timestamp", "partition", "offset", "value")).alias("_first"))
             .select("_key", "_first.*")
         )
-        try:
+        if exists(spark, table):
             seen = spark.read.parquet(table).filter(F.col(BATCH_COLUMN) < epoch_id).select("_key")
             first = first.join(seen, "_key", "left_anti")
-        except AnalysisException:
-            pass
         first.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={epoch_id}")
 
     writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     _run(writer, every)
-
-
-def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
