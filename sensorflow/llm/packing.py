@@ -17,9 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.llm.common import Memo
-
 _POOL = 2048
+_MOST_WORDS = 400_000
+#: Marks that the tokenizer always cuts off a word of letters.
+_MARKS = (".", ",", "!", "?", ";", ":")
 PIECES = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -30,22 +31,40 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end = Tokenizer.from_file(tokenizer_file), np.array([end], "<u4").tobytes()
-        self.words = Memo(self._ids, 300_000)
-
-    def _ids(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str | None) -> bytes:
+        self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
+        self.last[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
+
+    def _each(self, words: list[str]) -> None:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self.words.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode new words: those of letters only many at a time, cut at the ids that end a word."""
+        marked = {w for w in new if w[-1:] in _MARKS and w[:-1].isalpha()}
+        plain = sorted({w for w in new if w.isalpha()} | {w[:-1] for w in marked}.difference(self.words))
+        self._each([*(w for w in new if not w.isalpha() and w not in marked), *_MARKS])
+        parts = [plain[i : i + 1000] for i in range(0, len(plain), 1000)]
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+            if len(ends) == len(part):
+                raw = ids.tobytes()
+                self.words.update(zip(part, (raw[i:j] for i, j in zip([0, *ends], ends, strict=False)), strict=True))
+            else:
+                self._each(part)
+        self.words.update({w: self.words[w[:-1]] + self.words[w[-1]] for w in marked})
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """The tokenizer drops white space and never joins across it, so words stand alone."""
-        words = (text or "").replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.words]
-        if len(self.words) + len(new) > self.words.most:
+        if len(self.words) > _MOST_WORDS:
             self.words.clear()
-            new = list(set(words))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        made = dict(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
-        self.words.update(made)
-        return b"".join(map(self.words.__getitem__, words)) + self.end
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        new = set().union(*split).difference(self.words)
+        if new:
+            self._learn(new)
+        return [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
 
 
 def fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -154,8 +173,10 @@ def packed(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "do
 
         def pieces():
             for batch in batches:
-                for id_, text in zip(*batch.columns, strict=True):
-                    yield from packer.add(id_.as_py(), encoder.encode(text.as_py()))
+                for i in range(0, batch.num_rows, 200):
+                    part = batch.slice(i, 200)
+                    for id_, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
+                        yield from packer.add(id_, ids)
             yield from packer.rest()
 
         out, size = [], 0
