@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
@@ -40,30 +41,33 @@ class SeverityModel:
         return _logistic(sum(self.weights[w] for w in self.weights.keys() & words_of(text)) - self.thresholds)
 
 
-def informative_words(texts: list[set[bytes]], toxic: np.ndarray, least_z: float = 5.0, least_docs: int = 4) -> list[bytes]:
-    """Words whose share of documents differs between toxic and clean texts beyond chance."""
-    counts: dict[bytes, list[int]] = {}
-    for words, y in zip(texts, toxic, strict=True):
-        for w in words:
-            counts.setdefault(w, [0, 0])[int(y)] += 1
-    n1 = max(1, int(toxic.sum()))
-    n0 = max(1, len(toxic) - n1)
-    found = []
-    for w, (c0, c1) in counts.items():
-        if c0 + c1 >= least_docs:
-            p = (c0 + c1 + 1) / (n0 + n1 + 2)
-            if abs(c1 / n1 - c0 / n0) >= least_z * np.sqrt(p * (1 - p) * (1 / n1 + 1 / n0)):
-                found.append(w)
-    return sorted(found)
-
-
-def fit(texts: list[set[bytes]], grades: np.ndarray, steps: int = 600, decay: float = 2e-4) -> SeverityModel:
-    """Fit shared weights and ordered thresholds by gradient descent on the log-likelihood."""
-    words = informative_words(texts, grades > 0)
+def informative_words(texts: list[str], toxic: np.ndarray, least_z: float = 5.0, least_docs: int = 4) -> list[bytes]:
+    """Words whose share of documents differs between toxic and clean texts beyond chance.
+
+    Words are counted by their hashes, which keeps the sample's vocabulary small in memory.
+    """
+    hashed = [np.fromiter(map(xxh3_64_intdigest, words_of(t)), np.uint64) for t in texts]
+    keys, at = np.unique(np.concatenate([*hashed, np.empty(0, np.uint64)]), return_inverse=True)
+    is_toxic = np.repeat(toxic, [len(h) for h in hashed])
+    c1, c0 = np.bincount(at[is_toxic], minlength=len(keys)), np.bincount(at[~is_toxic], minlength=len(keys))
+    n1, n0 = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
+    p = (c0 + c1 + 1) / (n0 + n1 + 2)
+    far = np.abs(c1 / n1 - c0 / n0) >= least_z * np.sqrt(p * (1 - p) * (1 / n1 + 1 / n0))
+    kept = set(keys[far & (c0 + c1 >= least_docs)].tolist())
+    return sorted({w for t in texts for w in words_of(t) if xxh3_64_intdigest(w) in kept}) if kept else []
+
+
+def presence(texts: list[str], words: list[bytes]) -> np.ndarray:
+    """A row of zeros and ones for each text: which of the words it holds."""
     place = {w: i for i, w in enumerate(words)}
     x = np.zeros((len(texts), len(words)))
-    for i, found in enumerate(texts):
-        x[i, [place[w] for w in place.keys() & found]] = 1
+    for i, text in enumerate(texts):
+        x[i, [place[w] for w in place.keys() & words_of(text)]] = 1
+    return x
+
+
+def fit(x: np.ndarray, words: list[bytes], grades: np.ndarray, steps: int = 600, decay: float = 2e-4) -> SeverityModel:
+    """Fit shared weights and ordered thresholds by gradient descent on the log-likelihood."""
     levels = max(1, int(grades.max(initial=0)))
     above = (grades[:, None] >= np.arange(1, levels + 1)).astype(float)
     # Thresholds are the first one plus positive steps, which keeps them in order.
@@ -89,14 +93,14 @@ def fit(texts: list[set[bytes]], grades: np.ndarray, steps: int = 600, decay: fl
     return SeverityModel(dict(zip(words, p[: len(words)].tolist(), strict=True)), p[len(words)] + np.concatenate([[0.0], np.cumsum(gaps)]))
 
 
-def grade(texts: list[set[bytes]], toxic: np.ndarray) -> np.ndarray:
+def grade(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Severity grades for texts labelled only toxic or clean: clean ones are 0.
 
     Toxic texts are 1 with at most one of the words that set toxic texts apart, 2 with up to
     three, and 3 with more.
     """
-    typical = set(informative_words(texts, toxic))
-    n = np.array([len(typical & t) for t in texts], int)
+    typical = x[toxic].mean(0) > x[~toxic].mean(0) if toxic.any() and not toxic.all() else np.zeros(x.shape[1], bool)
+    n = x[:, typical].sum(1)
     return np.where(toxic, 1 + (n > 1) + (n > 3), 0)
 
 
@@ -109,10 +113,12 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000, i
     picked = known.orderBy(F.xxhash64("__id"), "__id").limit(sample_rows)
     rows = docs.where(F.col(text_col).isNotNull()).join(F.broadcast(picked), docs[id_col].cast("long") == F.col("__id"))
     found = rows.select("__id", F.col("__toxic").cast("int").alias("__toxic"), F.col(text_col).alias("__text")).toLocalIterator()
-    seen = {r["__id"]: (words_of(r["__text"]), r["__toxic"] > 0) for r in found}
+    seen = {r["__id"]: (r["__text"], r["__toxic"] > 0) for r in found}
     order = sorted(seen)
     texts, toxic = [seen[i][0] for i in order], np.array([seen[i][1] for i in order], bool)
-    return fit(texts, grade(texts, toxic))
+    words = informative_words(texts, toxic)
+    x = presence(texts, words)
+    return fit(x, words, grade(x, toxic))
 
 
 def with_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text", name: str = "severity") -> DataFrame:
