@@ -8,7 +8,7 @@ aggregation for the deduplication (partial aggregation removes repeats before th
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,7 +146,3 @@ def lenient_values(df: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     text = F.col(layout.value)
     value = parse_number(text)
     return df.select(text.alias(layout.value), value.alias("value"), lenient_text(text, value).alias("value_text"))
-
-
-def select_existing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[c for c in columns if c in df.columns])

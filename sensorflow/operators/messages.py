@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorflow.functions.values import finite_or_null, is_usable_number, parse_coordinate, parse_number, parse_timestamp
 from sensorflow.layout import DEFAULT_LAYOUT, READING_COLUMNS, WIRE_SCHEMA, Layout
 from sensorflow.operators.cleaning import calendar_parts
-from sensorflow.operators.joins import join_lookup
+from sensorflow.operators.joins import join_lookup, materialize
 
 MALFORMED = "malformed"
 NO_VALUE = "no_value"
@@ -206,20 +206,21 @@ def hourly_precipitation_backfill(messages: DataFrame, layout: Layout = DEFAULT_
 
 
 def late_messages(
-    messages: DataFrame, layout: Layout = DEFAULT_LAYOUT, delay_seconds: int = 600, bucket_unit: str = "minute"
+    messages: DataFrame, layout: Layout = DEFAULT_LAYOUT, delay_seconds: int = 600
 ) -> DataFrame:
     """Precipitation messages that arrive after their hour window closed under the watermark.
 
     In arrival order (timestamp, partition, offset), a row's watermark is the latest event
-    time among earlier kept rows minus the delay. The running maximum is computed in two
-    levels so no task holds the whole history: per arrival bucket (arrival time truncated
-    to ``bucket_unit``) a maximum, a running maximum over the small bucket table, and a running maximum
-    inside each bucket.
+    time among earlier kept rows minus the delay. Rows are range-partitioned by arrival order,
+    so that even a backlog delivered within one minute is spread over tasks: each range has a
+    maximum, a running maximum over the few ranges, and a running maximum inside it. The
+    ranges are stored, since Spark may draw them differently when it computes them again.
     """
     rows = precipitation_observations(messages, layout).select(
         "partition", "offset", "timestamp", F.col(layout.time).alias("time")
     )
-    rows = rows.withColumn("_bucket", F.date_trunc(bucket_unit, "timestamp"))
+    ranges = rows.repartitionByRange("timestamp", "partition", "offset")
+    rows = materialize(ranges.withColumn("_bucket", F.spark_partition_id()))
     per_bucket = rows.groupBy("_bucket").agg(F.max("time").alias("_bucket_max"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(before).alias("_prefix_max"))

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.values import percentage
 from sensorflow.layout import DEFAULT_LAYOUT, Layout
-
-PREVIEW_COLUMNS_ROLES = ("time", "value", "sensor", "region", "municipality")
+from sensorflow.operators.joins import materialize
 
 
 def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -157,6 +156,37 @@ def sensor_unit_distribution(clean: DataFrame, layout: Layout = DEFAULT_LAYOUT,
     return top_k(counts, "readings", [layout.sensor, layout.unit], n)
 
 
+def sensor_unit_conflicts(clean: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Sensor types reported in two or more units, with the clean rows of each unit.
+
+    Texts are compared exactly and NULL counts as a unit, so ``units`` tells how many spellings
+    a statistic over the sensor type would pool. Units are counted on the aggregated pairs.
+    """
+    pairs = clean.groupBy(layout.sensor, layout.unit).agg(F.count(F.lit(1)).alias("readings"))
+    units = F.count(F.lit(1)).over(Window.partitionBy(layout.sensor))
+    return pairs.withColumn("units", units).filter(F.col("units") > 1)
+
+
+def station_outages(clean: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Periods of more than 24 hours in which a station, whatever its sensors, reported nothing.
+
+    An outage that still lasts has no ``next_reading``; its ``hours`` run to the latest time in
+    the table. Such a gap always lies between two days, so each station is first reduced to the
+    first and last time of its days, which keeps a busy station's share small.
+    """
+    days = materialize(
+        clean.groupBy(layout.station, F.to_date(layout.time).alias("day")).agg(
+            F.min(layout.time).alias("first"), F.max(layout.time).alias("last_reading")
+        )
+    )
+    latest = days.agg(F.max("last_reading")).first()[0]
+    following = F.lead("first").over(Window.partitionBy(layout.station).orderBy("day"))
+    gaps = days.filter(F.col(layout.station).isNotNull()).withColumn("next_reading", following)
+    end = F.coalesce("next_reading", F.lit(latest).cast("timestamp"))
+    hours = (F.unix_micros(end) - F.unix_micros("last_reading")) / F.lit(3.6e9)
+    return gaps.select(layout.station, "last_reading", "next_reading", hours.alias("hours")).filter(F.col("hours") > 24)
+
+
 def approx_station_counts(clean: DataFrame, layout: Layout = DEFAULT_LAYOUT, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct stations (HyperLogLog++) and exact row count per department-month."""
     return clean.groupBy("year", "month", layout.region).agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.values import lenient_text, parse_coordinate, parse_number, parse_timestamp
@@ -40,12 +40,22 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored_clean_table(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The clean table, or some of its columns, written once for jobs that read it several times."""
+    clean = clean_table(spark, folder)
+    return write_table(clean.select(*columns) if columns else clean, new_run_dir(spark, "clean"))
+
+
 def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the clean table of the export, log raw and clean row counts, and return it."""
-    raw = _raw(spark, folder)
-    clean = write_table(cleaning.clean_observations(raw, L), new_run_dir(spark, "clean"))
-    log.info("clean_observations: %d raw rows, %d clean rows", raw.count(), clean.count())
-    return clean
+    """Write the clean table of the export, report raw and clean row counts, and return it.
+
+    The rows are counted while they are written, so the export is read once.
+    """
+    read, kept, rows = Observation(), Observation(), F.count(F.lit(1)).alias("rows")
+    clean = cleaning.clean_observations(_raw(spark, folder).observe(read, rows), L).observe(kept, rows)
+    table = write_table(clean, new_run_dir(spark, "clean"))
+    log.warning("clean_observations: %d raw rows, %d clean rows", read.get["rows"], kept.get["rows"])
+    return table
 
 
 def clean_narrow_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,6 +158,14 @@ def sensor_unit_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sensor_unit_distribution(clean_table(spark, folder), L)
 
 
+def sensor_unit_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sensor_unit_conflicts(clean_table(spark, folder), L)
+
+
+def station_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.station_outages(clean_table(spark, folder), L)
+
+
 def approx_station_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_station_counts(clean_table(spark, folder), L)
 
@@ -166,27 +184,27 @@ def percentile_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_percentile_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    return outliers.exact_percentile_thresholds(clean_table(spark, folder), L)
+    return outliers.exact_percentile_thresholds(stored_clean_table(spark, folder, L.sensor, L.value), L)
 
 
 def outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return outliers.outlier_flags(clean_table(spark, folder), L)
+    return outliers.outlier_flags(stored_clean_table(spark, folder), L)
 
 
 def outlier_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return outliers.outlier_rows(clean_table(spark, folder), L)
+    return outliers.outlier_rows(stored_clean_table(spark, folder), L)
 
 
 def outlier_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return outliers.outlier_rates(clean_table(spark, folder), L)
+    return outliers.outlier_rates(stored_clean_table(spark, folder, L.sensor, L.value), L)
 
 
 def station_outlier_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return outliers.station_outlier_rates(clean_table(spark, folder), L)
+    return outliers.station_outlier_rates(stored_clean_table(spark, folder, L.station, L.sensor, L.value), L)
 
 
 def outlier_rates_by_department(spark: SparkSession, folder: str) -> DataFrame:
-    return outliers.outlier_rates_by_department(clean_table(spark, folder), L)
+    return outliers.outlier_rates_by_department(stored_clean_table(spark, folder, L.region, L.sensor, L.value), L)
 
 
 def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:

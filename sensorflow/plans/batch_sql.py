@@ -234,3 +234,20 @@ SELECT Departamento, year, month, day, count(*) AS stations, sum(station_total)
        avg(station_total) AS mean_station_total
 FROM per_station GROUP BY ALL
 """).replace("FROM valid\n)\n,", "FROM valid\n),", 1)
+
+SENSOR_UNIT_CONFLICTS_SQL = _on_clean("""
+SELECT * FROM (
+  SELECT DescripcionSensor, UnidadMedida, count(*) AS readings, count(*) OVER (PARTITION BY DescripcionSensor) AS units
+  FROM clean GROUP BY DescripcionSensor, UnidadMedida)
+WHERE units > 1
+""")
+
+STATION_OUTAGES_SQL = _on_clean("""
+SELECT CodigoEstacion, last_reading, next_reading, hours FROM (
+  SELECT *, (epoch_us(coalesce(next_reading, (SELECT max(FechaObservacion) FROM clean))) - epoch_us(last_reading)) / 3.6e9 AS hours
+  FROM (
+    SELECT CodigoEstacion, FechaObservacion AS last_reading,
+      lead(FechaObservacion) OVER (PARTITION BY CodigoEstacion ORDER BY FechaObservacion) AS next_reading
+    FROM (SELECT DISTINCT CodigoEstacion, FechaObservacion FROM clean WHERE CodigoEstacion IS NOT NULL)))
+WHERE hours > 24
+""")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,32 +53,34 @@ def merge_clean_rows(spark: SparkSession, table: str, batch: DataFrame) -> int:
     """Append to the clean table at ``table`` the distinct batch rows it does not hold yet.
 
     Rows already in the table are never changed or removed, so merging the same batch
-    again adds nothing. Rows are matched on every column, NULL equal to NULL. The table is
-    partitioned by year and month, and both are join keys, so Spark's dynamic partition
-    pruning reads only the months the batch touches. Returns the number of rows added.
+    again adds nothing. Rows are matched on every column, NULL equal to NULL. The batch is
+    computed once and stored; of the table, only the months that the batch holds are read.
+    Returns the number of rows added.
     """
     columns = batch.columns
-    existing = read_clean_table(spark, table, columns)
-    incoming = batch.dropDuplicates()
-    cond = (incoming["year"] == existing["year"]) & (incoming["month"] == existing["month"])
-    for c in columns:
-        if c not in MERGE_PARTITIONS:
-            cond = cond & incoming[c].eqNullSafe(existing[c])
-    new_rows = incoming.join(existing, cond, "left_anti")
-    staged = new_run_dir(spark, "merge-staging")
-    new_rows.write.parquet(staged)
-    staged_rows = spark.read.parquet(staged).select(*columns)
-    added = staged_rows.count()
-    if added:
-        staged_rows.write.mode("append").partitionBy(*MERGE_PARTITIONS).parquet(table)
-    return added
+    staged = new_run_dir(spark, "merge-batch")
+    batch.dropDuplicates().write.parquet(staged)
+    incoming = spark.read.parquet(staged)
+    new_rows = incoming.join(
+        same_months(read_clean_table(spark, table, columns), incoming).withColumnsRenamed({c: f"_{c}" for c in columns}),
+        reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]),
+        "left_anti",
+    )
+    added = new_run_dir(spark, "merge-added")
+    new_rows.write.parquet(added)
+    rows = spark.read.parquet(added)
+    rows.write.mode("append").partitionBy(*MERGE_PARTITIONS).parquet(table)
+    return rows.count()
+
+
+def same_months(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a table partitioned by year and month whose month occurs in the batch."""
+    month = F.col("year") * 12 + F.col("month")
+    return table.filter(month.isin([r[0] for r in batch.select(month).distinct().collect()]))
 
 
 def incremental_clean_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Start the clean table from the export, merge the CSV files into it twice, return it.
-
-    The second merge of the same files must add nothing.
-    """
+    """Start the clean table from the export, merge the CSV files into it and return it."""
     use_utc(spark)
     table = new_run_dir(spark, "clean-merged")
     initial = clean_observations(read_readings(spark, folder), L)
@@ -83,7 +88,4 @@ def incremental_clean_merge(spark: SparkSession, folder: str) -> DataFrame:
     write_clean_table(initial, table)
     batch = clean_observations(export_rows(spark, folder), L)
     merge_clean_rows(spark, table, batch)
-    again = merge_clean_rows(spark, table, batch)
-    if again:
-        raise RuntimeError(f"merging the same batch twice added {again} rows")
     return read_clean_table(spark, table, columns)

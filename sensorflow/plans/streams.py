@@ -132,4 +132,4 @@ def raw_message_archive(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "deduped-messages")
     ingest.dedupe_redelivered(message_stream(spark, folder), paths.sink, paths.checkpoint)
-    return spark.read.parquet(paths.sink).select("partition", "offset", "timestamp", "value")
+    return ingest.first_deliveries(spark, paths.sink)

@@ -7,14 +7,12 @@ sink overwrites a micro-batch's own folder if that batch is replayed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.layout import DEFAULT_LAYOUT, Layout
 from sensorflow.operators.messages import typed_observations
-from sensorflow.workspace import exists
-
-BATCH_COLUMN = "batch_id"
+from sensorflow.streaming.hourly import latest_state, run_update_stream
 
 
 def _run(writer, every: str | None):
@@ -51,31 +49,20 @@ def archive_messages(messages: DataFrame, folder: str, checkpoint: str, every: s
     _run(writer, every)
 
 
-def _payload_key() -> F.Column:
-    # A payload's identity: its SHA-256 (NULL payloads share one key).
-    return F.coalesce(F.sha2(F.col("value"), 256), F.lit("null"))
-
-
 def dedupe_redelivered(messages: DataFrame, table: str, checkpoint: str, every: str | None = None) -> None:
-    """Keep the first delivery of each distinct payload in the table at ``table``.
+    """Keep the first delivery of each distinct payload, in order of timestamp, partition and offset.
 
-    Each micro-batch keeps, per payload, its first copy in arrival order (timestamp,
-    partition, offset), then drops payloads already kept by earlier batches (an anti-join on
-    the payload digest) and writes the rest to the batch's own folder.
+    Spark's state store holds the first delivery seen so far of every payload, so the order in
+    which files or triggers bring the copies does not matter and no trigger reads the table.
+    Each trigger writes the payloads it met; read the result with :func:`first_deliveries`.
+    The state grows with the number of distinct payloads: for long histories, set Spark's
+    RocksDB state store, which keeps it on disk.
     """
-    spark = messages.sparkSession
+    first = messages.groupBy("value").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"))
+    run_update_stream(first, table, checkpoint, every)
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        first = (
-            batch.withColumn("_key", _payload_key())
-            .groupBy("_key")
-            .agg(F.min(F.struct("timestamp", "partition", "offset", "value")).alias("_first"))
-            .select("_key", "_first.*")
-        )
-        if exists(spark, table):
-            seen = spark.read.parquet(table).filter(F.col(BATCH_COLUMN) < epoch_id).select("_key")
-            first = first.join(seen, "_key", "left_anti")
-        first.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={epoch_id}")
 
-    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    _run(writer, every)
+def first_deliveries(spark: SparkSession, table: str) -> DataFrame:
+    """The messages that :func:`dedupe_redelivered` keeps: one row for each distinct payload."""
+    found = latest_state(spark, table, ["value"], "value binary, first struct<timestamp: timestamp, partition: bigint, offset: bigint>")
+    return found.select("first.partition", "first.offset", "first.timestamp", "value")

@@ -29,6 +29,8 @@ CASES = [
     ("monthly_precipitation_ranking", batch_sql.MONTHLY_PRECIPITATION_RANKING_SQL, False),
     ("daily_station_precipitation_totals", batch_sql.DAILY_STATION_PRECIPITATION_TOTALS_SQL, False),
     ("daily_department_precipitation", batch_sql.DAILY_DEPARTMENT_PRECIPITATION_SQL, False),
+    ("sensor_unit_conflicts", batch_sql.SENSOR_UNIT_CONFLICTS_SQL, False),
+    ("station_outages", batch_sql.STATION_OUTAGES_SQL, False),
     ("top_sensors", batch_sql.TOP_SENSORS_SQL, True),
     ("sensor_unit_distribution", batch_sql.SENSOR_UNIT_DISTRIBUTION_SQL, True),
     ("station_daily_coverage", batch_sql.STATION_DAILY_COVERAGE_SQL, False),
