@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,12 @@ class Encoder:
         return [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
 
 
+@cache
+def shared_encoder(tokenizer_file: str, end: int) -> Encoder:
+    """One encoder for all tasks of a worker process, which keeps the words it has learnt."""
+    return Encoder(tokenizer_file, end)
+
+
 def fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
     """How many of each length to take so that their sum is as near to the capacity as it can be.
 
@@ -169,7 +176,7 @@ def packed(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "do
     names = [c.split()[0] for c in PIECES.split(", ")]
 
     def run(batches):
-        encoder, packer = Encoder(file, end), Packer(capacity, TaskContext.get().partitionId() << 36)
+        encoder, packer = shared_encoder(file, end), Packer(capacity, TaskContext.get().partitionId() << 36)
 
         def pieces():
             for batch in batches:
