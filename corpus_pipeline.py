@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, one written table per stage.
 
-Toxic documents go, lines that many documents repeat go, one document of each group of near
+Toxic documents go, lines that many documents repeat stay once, one document of each group of near
 copies stays, sources are mixed to their weights, and the mix is packed into sequences.
 """
 
@@ -21,8 +21,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines found in ten or more documents; documents stay, even if nothing is left of them."""
-    return line_dedup.without_lines(docs, line_dedup.dropped_lines(docs, min_docs=10))
+    """Drop lines found in ten or more documents, except where they first occur.
+
+    Of a text with many copies the first copy stays whole. Documents stay, even if nothing is
+    left of them.
+    """
+    return line_dedup.without_lines(docs, line_dedup.dropped_lines(docs, min_docs=10, keep_first=True))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

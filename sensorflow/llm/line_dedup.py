@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from sensorflow.llm.common import BLANKS, store, text_key
 
 _LINES = "h1 long, h2 long, id long, key long, places binary"
+#: Bytes of one line number in ``places``.
+_PLACE = 4
 
 
 def _split(min_chars: int):
@@ -43,20 +45,20 @@ def _split(min_chars: int):
     return run
 
 
-def _stream(min_docs: int):
+def _stream(min_docs: int, keep_first: bool):
     """Rows (h1, h2, id, key, places, docs): docs is -1 where the line is known to be frequent.
 
     The first and last line of a range may go on in another task: their rows that were held
     back are returned with docs = 1, and one row without places carries the count of the rest.
+    With ``keep_first`` a line's first row is held back to its end, and loses its first place.
     """
 
     def run(batches):
         held, line, last, docs, first = [], None, None, 0, True
 
         def edge():
-            if docs >= min_docs:
-                return [(*line, None, None, None, docs)]
-            return [(*line, *r, 1) for r in held]
+            rest = [(*line, None, None, None, docs - len(held))] if docs > len(held) else []
+            return [(*line, *r, 1) for r in held] + rest
 
         for batch in batches:
             out = []
@@ -65,16 +67,17 @@ def _stream(min_docs: int):
                     if first and line:
                         out += edge()
                         first = False
+                    elif docs >= min_docs:
+                        out += [(*line, i, k, places[_PLACE:], -1) for i, k, places in held if len(places) > _PLACE]
                     line, last, docs, held = (h1, h2), None, 0, []
                 if row[:2] == last:  # a repeated row
                     continue
                 last = row[:2]
                 docs += 1
-                if docs < min_docs:
-                    held.append(row)
-                else:
-                    out += [(*line, *r, -1) for r in held] if docs == min_docs else []
-                    out.append((*line, *row, -1))
+                held.append(row)
+                if docs >= min_docs:
+                    out += [(*line, *r, -1) for r in held[keep_first:]]
+                    del held[keep_first:]
             yield _rows(out)
         if line:
             yield _rows(edge())
@@ -95,22 +98,27 @@ def _bitmap(places):
     return zlib.compress(np.packbits(kept).tobytes(), 1)
 
 
-def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10, min_chars: int = 1) -> DataFrame:
+def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
     """(id, key, kept_lines): a bitmap for each document that loses lines.
 
     A line's key is the line without surrounding white space and with A-Z in lower case. Keys
     of ``min_chars`` or more code points found in ``min_docs`` or more documents lose all
-    their lines. ``kept_lines`` is zlib-compressed, one bit per line, highest bit first; lines
+    their lines, or with ``keep_first`` all but the first: that of the smallest id (rows without
+    one come first), and there the topmost. ``kept_lines`` is zlib-compressed, one bit per line, highest bit first; lines
     after its end stay. Rows that repeat both id and text count as one document.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_key(text_col).alias("key"), F.col(text_col).alias("text"))
     lines = store(rows.mapInArrow(_split(min_chars), _LINES), "lines")
     width = max(lines.rdd.getNumPartitions(), int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = lines.repartitionByRange(width, "h1", "h2", "id", "key").sortWithinPartitions("h1", "h2", "id", "key", "places")
-    found = store(ordered.mapInArrow(_stream(min_docs), _LINES + ", docs long"), "line-runs")
+    found = store(ordered.mapInArrow(_stream(min_docs, keep_first), _LINES + ", docs long"), "line-runs")
     edges = found.where("docs > 0")
-    frequent = edges.groupBy("h1", "h2").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select("h1", "h2")
-    late = edges.where("places is not null").join(frequent, ["h1", "h2"], "left_semi")
+    row = F.struct("id", "key")
+    frequent = edges.groupBy("h1", "h2").agg(F.sum("docs").alias("all_docs"), F.min(F.when(F.col("places").isNotNull(), row)).alias("first")).where(F.col("all_docs") >= min_docs)
+    late = edges.where("places is not null").join(frequent, ["h1", "h2"])
+    if keep_first:
+        late = late.withColumn("places", F.when(row.eqNullSafe(F.col("first")), F.substring("places", _PLACE + 1, 2**31 - 1)).otherwise(F.col("places"))).where(F.length("places") > 0)
+    late = late.select(found.columns)
     gone = found.where("docs < 0").unionByName(late)
     bitmap = F.udf(_bitmap, "binary", useArrow=False)
     return gone.groupBy("id", "key").agg(bitmap(F.collect_list("places")).alias("kept_lines"))

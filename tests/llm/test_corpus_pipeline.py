@@ -33,3 +33,12 @@ def test_rows_with_nulls_and_repeats(spark, sf001):
         docs = spark.createDataFrame(stage(spark, docs, sf001).collect(), docs.schema)
         assert docs.count() == (5 if name == "near_dedup" else 6)
     assert stage(spark, docs.limit(0), sf001).count() == 0
+
+
+def test_repeated_lines_stay_once(spark, sf001):
+    """Made-up texts: one with many copies, and a line that many others share, twice in each."""
+    copied = "first line\nsecond line\nthird line"
+    texts = {i: copied for i in range(100, 140)} | {i: f"Shared\nown {i}\nshared " for i in range(200, 260)}
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")
+    want = {i: "" for i in range(101, 140)} | {i: f"own {i}" for i in range(201, 260)} | {100: copied, 200: "Shared\nown 200"}
+    assert {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, sf001).collect()} == want
