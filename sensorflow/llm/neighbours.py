@@ -3,9 +3,10 @@
 Every vector keeps a list of its nearest neighbours so far. The first lists come from blocks
 of vectors that random directions order alike; then neighbours of neighbours are compared
 until lists hardly change. Lists in which every neighbour is a link are saturated: they are
-enlarged to all vectors that links reach, compared block by block. A fixed number of vectors
-is then compared with the whole table; while too few of their links were found, the lists are
-doubled and refined again.
+enlarged to all vectors that links reach, compared block by block. Some vectors are then
+compared with the whole table, more of them where links are rare; while too small a share of
+a vector's links to others was found on average, further random directions give new blocks,
+and the lists are doubled and refined again.
 """
 
 from __future__ import annotations
@@ -19,7 +20,11 @@ from sensorflow.llm.common import store
 from sensorflow.llm.components import connected_components
 
 _PAIRS = "a long, b long, sim float"
-_TABLES, _BLOCK, _AUDITED = 4, 256, 512
+_TABLES, _BLOCK = 4, 256
+#: Vectors audited at a time and at most, and how many with links are enough.
+_AUDITED, _MOST_AUDITED, _ENOUGH = 512, 16_384, 100
+#: Tables after which a lone pair at a cosine of 0.9 is missed with a chance of about 0.1 %.
+_SURE_TABLES = 28
 
 
 def _unit(batches):
@@ -58,20 +63,24 @@ def _pairs(found) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float32()), strict=True)], ["a", "b", "sim"])
 
 
-def _codes(batches):
-    """The nearest of random axes, twice, as a sorting key; one row per vector and table."""
-    for batch in batches:
-        ids, values = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-        code = np.zeros((_TABLES, len(ids)), np.int64)
-        for at, m in _stack(values):
+def _codes(first: int):
+    """The nearest of random axes, twice, as a sorting key; one row per vector and table from ``first`` on."""
+
+    def run(batches):
+        for batch in batches:
+            ids, values = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            code = np.zeros((_TABLES, len(ids)), np.int64)
+            for at, m in _stack(values):
+                for table in range(_TABLES):
+                    for turn in range(2):
+                        axes = np.random.default_rng([first + table, turn, m.shape[1]]).standard_normal((m.shape[1], min(64, 2 * m.shape[1])))
+                        seen = m @ axes
+                        best = np.abs(seen).argmax(1)
+                        code[table, at] = code[table, at] * 256 + 2 * best + (seen[np.arange(len(at)), best] > 0)
             for table in range(_TABLES):
-                for turn in range(2):
-                    axes = np.random.default_rng([table, turn, m.shape[1]]).standard_normal((m.shape[1], min(64, 2 * m.shape[1])))
-                    seen = m @ axes
-                    best = np.abs(seen).argmax(1)
-                    code[table, at] = code[table, at] * 256 + 2 * best + (seen[np.arange(len(at)), best] > 0)
-        for table in range(_TABLES):
-            yield pa.record_batch([pa.array(code[table] + (table << 32)), pa.array(ids), pa.array(values, pa.binary())], ["code", "id", "unit"])
+                yield pa.record_batch([pa.array(code[table] + (table << 32)), pa.array(ids), pa.array(values, pa.binary())], ["code", "id", "unit"])
+
+    return run
 
 
 def _blocks(k: int):
@@ -144,24 +153,39 @@ def _linked(nodes: DataFrame, lists: DataFrame, least: float) -> DataFrame:
     return counted.groupBy("id").agg(F.sum("links").alias("links")).join(groups, F.col("id") == F.col("node")).drop("node")
 
 
-def _recall(nodes: DataFrame, linked: DataFrame, least: float) -> float:
-    """Share of links found, of a fixed number of vectors compared with all others."""
-    asked = nodes.orderBy(F.xxhash64("id"), "id").limit(_AUDITED).select("id", "unit").collect()
-    queries = _stack([bytes(r["unit"]) for r in asked]) if asked else []
+def _audit(nodes: DataFrame, linked: DataFrame, least: float, asked: list) -> tuple[int, float]:
+    """How many of the vectors ``asked`` have links to others, and the sum of their shares found."""
+    queries = [(at + i, q) for i in range(0, len(asked), _AUDITED) for at, q in _stack([bytes(r["unit"]) for r in asked[i : i + _AUDITED]])]
+    ids = [r["id"] for r in asked]
 
     def compare(batches):
+        out = np.zeros(len(ids), np.int64)
         for batch in batches:
-            out = np.zeros(len(asked), np.int64)
             weight = batch.column(1).to_numpy()
             for at, m in _stack(batch.column(0)):
                 for places, q in queries:
                     if q.shape[1] == m.shape[1]:
                         out[places] += (q @ m.T >= least) @ weight[at]
-            yield pa.record_batch([pa.array([r["id"] for r in asked], pa.int64()), pa.array(out)], ["id", "true"])
+        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(out)], ["id", "true"])
 
     true = nodes.select("unit", "weight").mapInArrow(compare, "id long, true long").groupBy("id").agg(F.sum("true").alias("true"))
-    row = true.join(linked, "id", "left").join(nodes.select("id", "weight"), "id").agg(F.sum("true"), F.sum(F.coalesce("links", "weight"))).first()
-    return (row[1] or 0) / row[0] if row[0] else 1.0
+    both = true.join(linked.select("id", "links"), "id", "left").join(nodes.select("id", "weight"), "id").where(F.col("true") > F.col("weight"))
+    row = both.agg(F.count("*"), F.sum((F.coalesce("links", "weight") - F.col("weight")) / (F.col("true") - F.col("weight")))).first()
+    return row[0], row[1] or 0.0
+
+
+def _recall(nodes: DataFrame, linked: DataFrame, least: float) -> tuple[float, bool]:
+    """Mean share found of a vector's links to others, and whether enough vectors with links were seen.
+
+    A vector's match with itself and its equal copies don't count, since no search can miss them.
+    """
+    order, seen, having, shares, left = nodes.orderBy(F.xxhash64("id"), "id").select("id", "unit"), 0, 0, 0.0, True
+    while left and having < _ENOUGH and seen < _MOST_AUDITED:
+        wanted = max(seen, _AUDITED)
+        asked = order.offset(seen).limit(wanted).collect()
+        n, found = _audit(nodes, linked, least, asked) if asked else (0, 0.0)
+        having, shares, seen, left = having + n, shares + found, seen + len(asked), len(asked) == wanted
+    return (shares / having if having else 1.0), having >= _ENOUGH or not left
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.9, k: int = 8, recall: float = 0.99) -> DataFrame:
@@ -178,11 +202,13 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     valid = units.where("unit is not null and id is not null")
     nodes = store(valid.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("weight")), "nodes")
     width, total = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), nodes.count()
-    coded = nodes.select("id", "unit").mapInArrow(_codes, "code long, id long, unit binary")
-    ordered = coded.repartitionByRange(width, "code", "id").sortWithinPartitions("code", "id").select("id", "unit")
-    lists = store(_closest(ordered.mapInArrow(_blocks(k), _PAIRS), k), "lists")
+    lists, tables, small = None, 0, total < 2 * _BLOCK
     while True:
-        changed = 1.0
+        coded = nodes.select("id", "unit").mapInArrow(_codes(tables), "code long, id long, unit binary")
+        ordered = coded.repartitionByRange(width, "code", "id").sortWithinPartitions("code", "id").select("id", "unit")
+        near = (nodes.select("id", "unit").coalesce(1) if small else ordered).mapInArrow(_blocks(k), _PAIRS)
+        lists = store(_closest(lists.unionByName(near) if lists else near, k), "lists")
+        tables, changed = tables + _TABLES, 1.0
         while changed > 0.05:
             around = _closest(_both(lists), 2 * k).select("a", "b").join(nodes.select(F.col("id").alias("b"), "unit"), "b")
             met = around.select("a", "b", "unit").repartition(width, "a").sortWithinPartitions("a").mapInArrow(_meet(k), _PAIRS)
@@ -190,8 +216,10 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
             changed = better.join(lists, ["a", "b"], "left_anti").count() / max(1, total * k)
             lists = better
         linked = store(_linked(nodes, lists, least), "linked")
-        if k >= total or _recall(nodes, linked, least) >= recall:
+        share, enough = (1.0, True) if k >= total else _recall(nodes, linked, least)
+        if share >= recall and (enough or tables >= _SURE_TABLES):
             break
-        k *= 2
+        if small or tables >= _SURE_TABLES:  # new blocks no longer help
+            k *= 2
     of = nodes.join(linked, "id", "left").select("unit", F.coalesce("component", "id").alias("component"), (F.coalesce("links", "weight") - 1).alias("links"))
     return units.withColumn("unit", F.when(F.col("id").isNotNull(), F.col("unit"))).join(of, "unit", "left").select("id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component"))

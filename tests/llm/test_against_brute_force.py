@@ -16,7 +16,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from sensorflow.llm import queries
+from sensorflow.llm import neighbours, queries
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key long, id string, bucket long, size string"
@@ -230,6 +230,21 @@ def test_near_embeddings(spark, tmp_path):
     assert got == {i: (n[i], of[i], of[i] == i) for i in range(len(vectors))}
 
 
+def test_lone_pairs_among_many_embeddings(spark):
+    """Made-up vectors: 150 pairs at a cosine of about 0.92 among 5,000 that are near nothing."""
+    m = np.random.default_rng(8).standard_normal((5150, 64))
+    m /= np.linalg.norm(m, axis=1)[:, None]
+    m = np.concatenate([m, m[:150] + 0.42 * m[150:300]])
+    found = neighbours.near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<double>"))
+    of = {r["id"]: r["component"] for r in found.collect()}
+    assert sum(of[5150 + i] == of[i] for i in range(150)) >= 147
+
+
+def test_two_near_embeddings(spark):
+    found = neighbours.near_vectors(spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.1])], "vec_id long, embedding array<double>"))
+    assert {tuple(r) for r in found.select("id", "n_links", "component").collect()} == {(1, 1, 1), (2, 0, 2), (3, 1, 1)}
+
+
 def test_toxic_documents_on_held_out_rows(spark, data_root, tmp_path):
     from sensorflow.llm import toxicity
 
