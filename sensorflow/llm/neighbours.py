@@ -25,6 +25,8 @@ _TABLES, _BLOCK = 4, 256
 _AUDITED, _MOST_AUDITED, _ENOUGH = 512, 16_384, 100
 #: Tables after which a lone pair at a cosine of 0.9 is missed with a chance of about 0.1 %.
 _SURE_TABLES = 28
+#: More than single precision can be wrong about a cosine.
+_DOUBT = 1e-4
 
 
 def _unit(batches):
@@ -142,9 +144,23 @@ def _count(least: float):
     return run
 
 
+def _confirmed(nodes: DataFrame, lists: DataFrame, least: float) -> DataFrame:
+    """Listed pairs (a, b) that are links; those too close to ``least`` for single precision are compared again."""
+
+    def compare(batches):
+        for batch in batches:
+            keep = [np.frombuffer(x) @ np.frombuffer(y) >= least for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    close = lists.where(F.abs(F.col("sim") - least) <= _DOUBT)
+    close = close.join(nodes.select(F.col("id").alias("a"), F.col("unit").alias("x")), "a").join(nodes.select(F.col("id").alias("b"), F.col("unit").alias("y")), "b")
+    again = close.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return lists.where(F.col("sim") > least + _DOUBT).select("a", "b").unionByName(again)
+
+
 def _linked(nodes: DataFrame, lists: DataFrame, least: float) -> DataFrame:
     """(id, component, links) of vectors with links, lists enlarged to all that links reach."""
-    groups = connected_components(lists.where(F.col("sim") >= least - 1e-6).select("a", "b"))
+    groups = connected_components(_confirmed(nodes, lists, least))
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / 1024).alias("halves"))
     member = groups.join(sizes, "component").withColumn("half", F.pmod(F.xxhash64("node"), "halves"))
     member = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("halves") - 1)))

@@ -245,6 +245,12 @@ def test_two_near_embeddings(spark):
     assert {tuple(r) for r in found.select("id", "n_links", "component").collect()} == {(1, 1, 1), (2, 0, 2), (3, 1, 1)}
 
 
+def test_embeddings_just_below_the_threshold(spark):
+    rows = [(i, [c, (1 - c * c) ** 0.5]) for i, c in enumerate([1.0, 0.9 - 5e-7])] + [(i, [0.0, 0.0, c, (1 - c * c) ** 0.5]) for i, c in enumerate([1.0, 0.9 + 5e-7], 2)]
+    found = neighbours.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {tuple(r) for r in found.select("id", "n_links", "component").collect()} == {(0, 0, 0), (1, 0, 1), (2, 1, 2), (3, 1, 2)}
+
+
 def test_toxic_documents_on_held_out_rows(spark, data_root, tmp_path):
     from sensorflow.llm import toxicity
 
