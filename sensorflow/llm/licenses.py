@@ -8,34 +8,106 @@ over words. A text is accepted where its mandatory words follow each other exact
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.llm.common import Memo
+
 #: Phrases whose places are counted, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: License notices and texts by label.
-TEMPLATES = {
-    "apache-2.0": "licensed under the apache license <<optional>>version<<end>> 2 0",
-    "mit": "<<optional>>released<<end>> under the mit license",
-    "gpl-3.0": "under the <<optional>>terms of the<<end>> gnu general public license <<optional>>as published by the free software foundation either<<end>> version 3",
-    "cc-by-4.0": "under <<optional>>a<<end>> <<optional>>the<<end>> cc by 4 0",
-    "cc-by-nc-4.0": "under <<optional>>a<<end>> <<optional>>the<<end>> cc by nc 4 0",
+def _gnu(name: str, short: str, version: str) -> tuple[str, ...]:
+    """Notices of a GNU license: spelt out as its texts recommend, and the usual short forms."""
+    under, zero = "under <<optional>>the<<end>> <<optional>>terms of the<<end>>", "" if " " in version else "<<optional>>0<<end>>"
+    published = "<<optional>>as published by the free software foundation <<optional>>either<<end>><<end>>"
+    return (
+        f"{under} gnu {name} general public license <<optional>>{short}<<end>> {published} version {version} {zero}",
+        f"{under} gnu {name} general public license <<optional>>{short}<<end>> v{version} {zero}",
+        f"{under} <<optional>>gnu<<end>> {short} <<optional>>license<<end>> <<optional>>version<<end>> <<optional>>v<<end>> {version} {zero}",
+        f"{under} <<optional>>gnu<<end>> {short} v{version} {zero}",
+        f"{under} <<optional>>gnu<<end>> {short}v{version} {zero}",
+    )
+
+
+#: Spellings of the terms of Creative Commons licenses.
+_TERMS = {"by": ["attribution"], "nc": ["noncommercial", "non commercial"], "sa": ["sharealike", "share alike"], "nd": ["noderivatives", "noderivs", "no derivatives", "no derivs"]}
+
+
+def _creative_commons(terms: str, version: str) -> tuple[str, ...]:
+    under = "under <<optional>>a<<end>> <<optional>>the<<end>> <<optional>>terms of the<<end>>"
+    tail = "<<optional>>international<<end>> <<optional>>unported<<end>> <<optional>>generic<<end>> <<optional>>public<<end>> <<optional>>license<<end>>"
+    names = [" ".join(x) for x in product(*(_TERMS[t] for t in terms.split()))]
+    return f"{under} cc {terms} {version}", *(f"{under} creative commons {name} <<optional>>license<<end>> <<optional>>version<<end>> {version} {tail}" for name in names)
+
+
+def _versioned(name: str, short: str, version: str) -> tuple[str, ...]:
+    """Notices of a license that is named with its version."""
+    under = "<<optional>>subject to<<end>> <<optional>>under<<end>> <<optional>>the<<end>> <<optional>>terms of the<<end>>"
+    return f"{under} {name} <<optional>>version<<end>> <<optional>>v<<end>> {version}", f"{under} {name} v{version}", f"under <<optional>>the<<end>> {short} <<optional>>version<<end>> {version}"
+
+
+#: License notices and texts by label; a label with several templates is found by any of them.
+TEMPLATES: dict[str, str | tuple[str, ...]] = {
+    "apache-2.0": (
+        "<<optional>>licensed<<end>> under <<optional>>the<<end>> <<optional>>terms of the<<end>> apache <<optional>>software<<end>> license <<optional>>version<<end>> 2 0",
+        "<<optional>>licensed<<end>> under <<optional>>the<<end>> apache 2 0 <<optional>>license<<end>>",
+    ),
+    "mit": "<<optional>>released<<end>> under the <<optional>>terms of the<<end>> mit license",
+    "isc": "under the <<optional>>terms of the<<end>> isc license",
+    "bsd-2-clause": ("under <<optional>>the<<end>> <<optional>>a<<end>> bsd 2 clause", "under <<optional>>the<<end>> <<optional>>a<<end>> 2 clause bsd license", "under the simplified bsd license"),
+    "bsd-3-clause": ("under <<optional>>the<<end>> <<optional>>a<<end>> bsd 3 clause", "under <<optional>>the<<end>> <<optional>>a<<end>> 3 clause bsd license", "under the new bsd license", "under the modified bsd license"),
+    "bsd": ("under <<optional>>the<<end>> <<optional>>a<<end>> <<optional>>terms of the<<end>> bsd license", "governed by a bsd style license"),
+    "gpl-2.0": _gnu("", "gpl", "2"),
+    "gpl-3.0": _gnu("", "gpl", "3"),
+    "lgpl-2.0": "under the <<optional>>terms of the<<end>> gnu library general public license <<optional>>as published by the free software foundation <<optional>>either<<end>><<end>> version 2",
+    "lgpl-2.1": _gnu("lesser", "lgpl", "2 1"),
+    "lgpl-3.0": _gnu("lesser", "lgpl", "3"),
+    "agpl-3.0": _gnu("affero", "agpl", "3"),
+    "mpl-1.1": _versioned("mozilla public license", "mpl", "1 1"),
+    "mpl-2.0": _versioned("mozilla public license", "mpl", "2 0"),
+    "epl-1.0": _versioned("eclipse public license", "epl", "1 0"),
+    "epl-2.0": _versioned("eclipse public license", "epl", "2 0"),
+    "bsl-1.0": "under the boost software license version 1 0",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "cc0-1.0": ("cc0 1 0 <<optional>>universal<<end>>", "creative commons zero <<optional>>v1 0<<end>> <<optional>>1 0<<end>> <<optional>>universal<<end>>"),
+    **{f"cc-{terms.replace(' ', '-')}-{version.replace(' ', '.')}": _creative_commons(terms, version) for terms in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd") for version in ("1 0", "2 0", "2 5", "3 0", "4 0")},
     "mit-text": """permission is hereby granted free of charge to any person obtaining a copy of this software
         and associated documentation files the software to deal in the software without restriction
         including without limitation the rights to use copy modify merge publish distribute sublicense
         and or sell copies of the software and to permit persons to whom the software is furnished to do so
         subject to the following conditions the above copyright notice and this permission notice
         <<optional>>including the next paragraph<<end>> shall be included in all copies or substantial
-        portions of the software <<optional>>the software is provided as is<<end>>""",
+        portions of the software the software is provided as is without warranty of any kind express or
+        implied including but not limited to the warranties of merchantability fitness for a particular
+        purpose and noninfringement in no event shall <<any:20>> be liable for any claim damages or other
+        liability whether in an action of contract tort or otherwise arising from <<optional>>out of<<end>> or in
+        connection with the software or the use or other dealings in the software""",
     "isc-text": """permission to use copy modify and <<optional>>or<<end>> distribute this software for any purpose
         with or without fee is hereby granted provided that the above copyright notice and this permission
-        notice appear in all copies""",
+        notice appear in all copies the software is provided as is and <<any:20>> disclaims all warranties with
+        regard to this software including all implied warranties of merchantability and fitness in no event
+        shall <<any:20>> be liable for any special direct indirect or consequential damages or any damages
+        whatsoever resulting from loss of use data or profits whether in an action of contract negligence or
+        other tortious action arising out of or in connection with the use or performance of this software""",
     "bsd-text": """redistribution and use in source and binary forms with or without modification are permitted
         provided that the following conditions are met <<any:3>> redistributions of source code must retain
-        the above copyright notice this list of conditions and the following disclaimer""",
+        the above copyright notice this list of conditions and the following disclaimer <<any:3>>
+        redistributions in binary form must reproduce the above copyright notice this list of conditions and
+        the following disclaimer in the documentation and or other materials provided with the distribution
+        <<optional>><<any:3>> all advertising materials mentioning features or use of this software must display
+        the following acknowledgement this product includes software developed by <<any:20>><<end>>
+        <<optional>><<any:40>> may <<optional>>not<<end>> be used to endorse or promote products derived from this
+        software without specific prior written permission<<end>> this software is provided by <<any:20>> as is
+        and any express or implied warranties including but not limited to the implied warranties of
+        merchantability and fitness for a particular purpose are disclaimed in no event shall <<any:20>> be
+        liable for any direct indirect incidental special exemplary or consequential damages including but not
+        limited to procurement of substitute goods or services loss of use data or profits or business
+        interruption however caused and on any theory of liability whether in contract strict liability or tort
+        including negligence or otherwise arising in any way out of the use of this software even if advised of
+        the possibility of such damage""",
 }
 
 _MARK = re.compile(r"<<(optional|end|any:\d+)>>|([^\s<>]+)")
@@ -65,6 +137,8 @@ class Template:
                 run.append(word.encode())
             else:
                 runs, run = [*runs, run], []
+        #: What every accepted text holds, longest first.
+        self.runs = sorted({b" " + b" ".join(r) + b" " for r in [*runs, run] if r}, key=len, reverse=True)
         self.anchor = b" " + b" ".join(max([*runs, run], key=len)) + b" "
         self.first = {self.words[s] for s in self._open({0}) if s < len(self.words)}
 
@@ -105,7 +179,12 @@ class Template:
         return spans
 
 
-def scan(text: str | None, templates: dict[str, Template], phrases: dict[bytes, str] | None = None) -> tuple:
+def compiled(templates: dict[str, str | tuple[str, ...]]) -> list[tuple[str, Template]]:
+    """(label, automaton) for every template."""
+    return [(label, Template(t)) for label, given in templates.items() for t in ([given] if isinstance(given, str) else given)]
+
+
+def scan(text: str | None, templates: list[tuple[str, Template]], phrases: dict[bytes, str] | None = None) -> tuple:
     """(n_words, [(label, first word, end word, is phrase)]) of a whole text."""
     words = (text or "").encode().translate(_OTHER).split()
     joined = b" " + b" ".join(words) + b" "
@@ -117,12 +196,14 @@ def scan(text: str | None, templates: dict[str, Template], phrases: dict[bytes,
             seen = at
             spans.append((label, word, word + phrase.count(b" ") - 1, True))
             at = joined.find(phrase, at + 1)
-    for label, template in templates.items():
-        spans += [(label, *span, False) for span in template.find(words, joined)]
-    return len(words), sorted(spans, key=lambda s: s[1:3])
+    there = Memo(joined.__contains__)  # many templates share runs of words
+    for label, template in templates:
+        if all(there[run] for run in template.runs):
+            spans += [(label, *span, False) for span in template.find(words, joined)]
+    return len(words), sorted(set(spans), key=lambda s: (s[1:3], s))
 
 
-def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: dict[str, str] | None = None, phrases: dict[str, str] | None = None) -> DataFrame:
+def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: dict[str, str | tuple[str, ...]] | None = None, phrases: dict[str, str] | None = None) -> DataFrame:
     """One row per document: id, n_words, spans (label, start, end, phrase), in words from 0.
 
     Words are runs of ASCII letters, digits and all other non-ASCII characters; A-Z count as
@@ -133,9 +214,9 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     kind = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("phrase", pa.bool_())]))
 
     def run(batches):
-        compiled = {label: Template(t) for label, t in given.items()}
+        automata = compiled(given)
         for batch in batches:
-            found = [scan(t.as_py(), compiled, wanted) for t in batch.column(1)]
+            found = [scan(t.as_py(), automata, wanted) for t in batch.column(1)]
             spans = [[dict(zip(("label", "start", "end", "phrase"), s, strict=True)) for s in x[1]] for x in found]
             yield pa.record_batch([batch.column(0), pa.array([x[0] for x in found], pa.int64()), pa.array(spans, kind)], ["id", "n_words", "spans"])
 
