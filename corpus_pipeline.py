@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm import line_dedup, minhash, mixing, packing, toxicity
-from sensorflow.llm.common import store, text_key
+from sensorflow.llm.common import store
 from sensorflow.sources.tables import table_path
 
 
@@ -30,14 +30,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one row of each group of near copies: that with the smallest id, or any if none has an id.
 
-    Rows without an id stay unless a row with one is in their group; of rows that repeat an id,
-    those of the kept id stay.
+    Repeated rows are copies too. Rows without words are in no group and stay.
     """
-    found = minhash.near_duplicates(docs)
-    gone = found.where("not (id <=> component)").select(F.col("id").alias("__id"), F.col("key").alias("__key")).distinct()
-    return docs.join(gone, docs["doc_id"].cast("long").eqNullSafe(gone["__id"]) & (text_key("text") == gone["__key"]), "left_anti")
+    rows = store(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    found = minhash.near_duplicates(rows, id_col="__row").select(F.col("id").alias("__row"), "component")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    kept = found.join(rows.select("__row", "doc_id"), "__row").groupBy("component").agg(F.min(order).alias("first")).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def test_rows_with_nulls_and_repeats(spark, sf001):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     for name, stage in corpus_pipeline.STAGES[:3]:
         docs = spark.createDataFrame(stage(spark, docs, sf001).collect(), docs.schema)
-        assert docs.count() == (5 if name == "near_dedup" else 6)
+        assert docs.count() == (4 if name == "near_dedup" else 6)
     assert stage(spark, docs.limit(0), sf001).count() == 0
 
 
@@ -42,3 +42,11 @@ def test_repeated_lines_stay_once(spark, sf001):
     docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")
     want = {i: "" for i in range(101, 140)} | {i: f"own {i}" for i in range(201, 260)} | {100: copied, 200: "Shared\nown 200"}
     assert {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, sf001).collect()} == want
+
+
+def test_one_row_of_each_group_stays(spark, sf001):
+    """Made-up rows: repeated ones, copies without an id, and copies of which only some have one."""
+    ids = {"a b c d e f": [7, 7, 7], "g h i j k l": [None, None, None], "m n o p q r": [None, 9, 8, 8], "s t u v w x": [7]}
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for t, of in ids.items() for i in of], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r["text"][0], r["doc_id"]) for r in corpus_pipeline.drop_near_copies(spark, docs, sf001).collect()]
+    assert sorted(kept, key=str) == [("a", 7), ("g", None), ("m", 8), ("s", 7)]
