@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import exact_index, licenses, line_dedup, minhash, mixing, neighbours, packing, token_counts, toxicity, warc
+from sensorflow.llm import collocations, exact_index, licenses, line_dedup, minhash, mixing, neighbours, packing, personal_data, token_counts, toxicity, warc
 from sensorflow.sources.tables import table_path
 
 
@@ -84,3 +84,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Web pages written to WARC files and read back: payload sizes, digests and revisits."""
     found = warc.archived(_read(spark, folder, "pages"))
     return found.select(F.col("id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: how many of each certain kind, and where all of it stands."""
+    found = personal_data.personal_data(_read(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        F.col("id").alias("doc_id"), *(F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.CERTAIN),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*personal_data.CERTAIN))), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together more than their parts suggest."""
+    return collocations.collocations(_read(spark, folder, "documents"))
