@@ -9,6 +9,7 @@ own documents, so nothing is shuffled.
 from __future__ import annotations
 
 import os
+import string
 from collections import defaultdict
 from functools import cache
 
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 
 _POOL = 2048
 _MOST_WORDS = 400_000
-#: Marks that the tokenizer always cuts off a word of letters.
-_MARKS = (".", ",", "!", "?", ";", ":")
 PIECES = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -33,6 +32,7 @@ class Encoder:
 
         self.tokenizer, self.end = Tokenizer.from_file(tokenizer_file), np.array([end], "<u4").tobytes()
         self.words: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
         self.last[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
@@ -42,10 +42,16 @@ class Encoder:
         self.words.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
 
     def _learn(self, new: set[str]) -> None:
-        """Encode new words: those of letters only many at a time, cut at the ids that end a word."""
-        marked = {w for w in new if w[-1:] in _MARKS and w[:-1].isalpha()}
-        plain = sorted({w for w in new if w.isalpha()} | {w[:-1] for w in marked}.difference(self.words))
-        self._each([*(w for w in new if not w.isalpha() and w not in marked), *_MARKS])
+        """Encode new words: those of letters only many at a time, cut at the ids that end a word.
+
+        The tokenizer always cuts marks off the letters before them. It groups them with what a
+        letter such as İ leaves behind in lower case, so letters have to stay letters.
+        """
+        heads = {w: w.rstrip(string.punctuation) for w in new if not w.isalpha()}
+        marked = {w: head for w, head in heads.items() if head.lower().isalpha()}
+        plain = sorted({w for w in new if w.isalpha()}.union(marked.values()).difference(self.words))
+        tails = {w[len(head) :] for w, head in marked.items()}
+        self._each(list(tails.union(heads.keys() - marked.keys()).difference(self.words)))
         parts = [plain[i : i + 1000] for i in range(0, len(plain), 1000)]
         for part, found in zip(parts, self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False), strict=True):
             ids = np.array(found.ids, "<u4")
@@ -55,17 +61,24 @@ class Encoder:
                 self.words.update(zip(part, (raw[i:j] for i, j in zip([0, *ends], ends, strict=False)), strict=True))
             else:
                 self._each(part)
-        self.words.update({w: self.words[w[:-1]] + self.words[w[-1]] for w in marked})
+        self.words.update({w: self.words[head] + self.words[w[len(head) :]] for w, head in marked.items()})
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The tokenizer drops white space and never joins across it, so words stand alone."""
-        if len(self.words) > _MOST_WORDS:
-            self.words.clear()
+        if len(self.words) > _MOST_WORDS:  # words still in use come back from the old ones
+            self.words, self.old = {}, self.words
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(self.words)
-        if new:
+        found = [list(map(self.words.get, words)) for words in split]
+        unknown = [[i for i, ids in enumerate(row) if ids is None] if None in row else () for row in found]
+        new = {words[i] for words, at in zip(split, unknown, strict=True) for i in at}
+        back = self.old.keys() & new
+        self.words.update({w: self.old[w] for w in back})
+        if new := new - back:
             self._learn(new)
-        return [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
+        for words, row, at in zip(split, found, unknown, strict=True):
+            for i in at:
+                row[i] = self.words[words[i]]
+        return [b"".join(row) + self.end for row in found]
 
 
 @cache
