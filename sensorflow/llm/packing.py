@@ -15,12 +15,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _POOL = 2048
-_MOST_WORDS = 400_000
+_MOST_WORDS = 800_000
 PIECES = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -44,14 +45,14 @@ class Encoder:
     def _learn(self, new: set[str]) -> None:
         """Encode new words: those of letters only many at a time, cut at the ids that end a word.
 
-        The tokenizer always cuts marks off the letters before them. It groups them with what a
-        letter such as İ leaves behind in lower case, so letters have to stay letters.
+        The tokenizer puts letters in lower case, and always cuts marks off the letters before them.
+        It groups marks with what a letter such as İ leaves behind, so letters have to stay letters.
         """
-        heads = {w: w.rstrip(string.punctuation) for w in new if not w.isalpha()}
-        marked = {w: head for w, head in heads.items() if head.lower().isalpha()}
-        plain = sorted({w for w in new if w.isalpha()}.union(marked.values()).difference(self.words))
-        tails = {w[len(head) :] for w, head in marked.items()}
-        self._each(list(tails.union(heads.keys() - marked.keys()).difference(self.words)))
+        heads = {w: w.rstrip(string.punctuation) for w in new}
+        letters = {w: low for w, head in heads.items() if (low := head.replace("Σ", "σ").lower()).isalpha()}
+        plain = sorted(set(letters.values()).difference(self.words))
+        tails = {w[len(heads[w]) :] for w in letters}
+        self._each(list(tails.union(new.difference(letters)).difference(self.words)))
         parts = [plain[i : i + 1000] for i in range(0, len(plain), 1000)]
         for part, found in zip(parts, self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False), strict=True):
             ids = np.array(found.ids, "<u4")
@@ -61,24 +62,28 @@ class Encoder:
                 self.words.update(zip(part, (raw[i:j] for i, j in zip([0, *ends], ends, strict=False)), strict=True))
             else:
                 self._each(part)
-        self.words.update({w: self.words[head] + self.words[w[len(head) :]] for w, head in marked.items()})
+        self.words.update({w: self.words[low] + self.words[w[len(heads[w]) :]] for w, low in letters.items()})
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The tokenizer drops white space and never joins across it, so words stand alone."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text; the tokenizer drops white space and never joins across it, so words stand alone."""
         if len(self.words) > _MOST_WORDS:  # words still in use come back from the old ones
             self.words, self.old = {}, self.words
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        found = [list(map(self.words.get, words)) for words in split]
-        unknown = [[i for i, ids in enumerate(row) if ids is None] if None in row else () for row in found]
-        new = {words[i] for words, at in zip(split, unknown, strict=True) for i in at}
-        back = self.old.keys() & new
-        self.words.update({w: self.old[w] for w in back})
-        if new := new - back:
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        found = split.flatten().dictionary_encode()
+        words = found.dictionary.to_pylist()
+        new = set(words).difference(self.words)
+        back = {w: self.old[w] for w in new if w in self.old}
+        self.words.update(back)
+        if new := new.difference(back):
             self._learn(new)
-        for words, row, at in zip(split, found, unknown, strict=True):
-            for i in at:
-                row[i] = self.words[words[i]]
-        return [b"".join(row) + self.end for row in found]
+        raw = list(map(self.words.__getitem__, words))
+        sizes = np.fromiter(map(len, raw), np.int64, len(raw)) // 4
+        at, ids = found.indices.to_numpy(), np.frombuffer(b"".join(raw), "<u4")
+        n = sizes[at]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        all_ids = ids[np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], n) + np.arange(ends[-1])].tobytes()
+        cuts = (4 * ends[split.offsets.to_numpy() - split.offsets[0].as_py()]).tolist()
+        return [all_ids[i:j] + self.end for i, j in zip(cuts, cuts[1:], strict=False)]
 
 
 @cache
@@ -193,9 +198,9 @@ def packed(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "do
 
         def pieces():
             for batch in batches:
-                for i in range(0, batch.num_rows, 200):
-                    part = batch.slice(i, 200)
-                    for id_, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
+                for i in range(0, batch.num_rows, 1000):
+                    part = batch.slice(i, 1000)
+                    for id_, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1)), strict=True):
                         yield from packer.add(id_, ids)
             yield from packer.rest()
 

@@ -89,10 +89,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: how many of each certain kind, and where all of it stands."""
     found = personal_data.personal_data(_read(spark, folder, "documents"))
+    certain = F.filter("spans", lambda s: s["kind"].isin(*personal_data.CERTAIN))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counted = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        F.col("id").alias("doc_id"), *(F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.CERTAIN),
-        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*personal_data.CERTAIN))), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        F.col("id").alias("doc_id"), *map(counted, personal_data.CERTAIN), F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
 
 

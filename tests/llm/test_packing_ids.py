@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from sensorflow.llm import packing
 
@@ -19,5 +20,6 @@ def test_ids_equal_the_tokenizers(monkeypatch):
     for i in range(0, len(texts), 500):
         part = texts[i : i + 500]
         want = [e.ids + [1] for e in encoder.tokenizer.encode_batch(part, add_special_tokens=False)]
-        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(part)] == want
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(part, pa.string()))] == want
     assert encoder.old
+    assert encoder.encode(pa.array(["no", None, "", "a b"]).slice(1)) == encoder.encode(pa.array(["", "", "a b"]))
