@@ -9,17 +9,20 @@ a bitmap of fixed size, and a second pass counts exactly the phrases that it let
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflow.llm.common import Memo, store
+from sensorflow.llm.common import store
 
 #: Marks and line breaks that end a piece become full stops, which stand alone between words.
 _ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
-_TOKENS = 2_000_000
+#: Words taken at a time.
+_TOKENS = 1_000_000
 #: Bits of the phrase filter's index; the filter takes 16 MB, whatever the corpus.
 _FILTER = 27
 #: Phrases that one summary should see.
@@ -32,7 +35,7 @@ def _hash(word: bytes) -> int:
 
 
 def _chunks(batches):
-    """(languages, words, language of each word) for about two million words at a time."""
+    """(languages, words, words in each text) for many texts at a time; a full stop ends each piece."""
     langs, words, sizes = [], [], []
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -48,9 +51,10 @@ def _chunks(batches):
         yield langs, words, sizes
 
 
-def _phrases(langs: list[str], words: list[bytes], sizes: list[int], known: dict, most_words: int):
+def _phrases(langs: list[str], words: list[bytes], sizes: list[int], most_words: int):
     """(number of words, starts, keys) of all phrases up to ``most_words`` words that lie in one piece."""
-    h = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    distinct = pa.array(words, pa.binary()).dictionary_encode()
+    h = np.array([_hash(w) for w in distinct.dictionary.to_pylist()], np.uint64)[distinct.indices.to_numpy()]
     lang = np.repeat(np.array([xxhash.xxh3_64_intdigest(x) for x in langs], np.uint64), sizes) * _MIX[7]
     inside, key = h != 0, lang
     for n in range(most_words):
@@ -69,9 +73,8 @@ def _summaries(most_words: int, bits: int, parts: int):
     """
 
     def run(batches):
-        known = Memo(_hash)
         for chunk in _chunks(batches):
-            keys = np.concatenate([k for _, _, k in _phrases(*chunk, known, most_words)]) >> np.uint64(64 - bits)
+            keys = np.concatenate([k for _, _, k in _phrases(*chunk, most_words)]) >> np.uint64(64 - bits)
             keys, counts = np.unique(keys, return_counts=True)
             at = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << bits) // parts))
             out = [(p, _gaps(keys[i:j]), counts[i:j].astype("<u4").tobytes()) for p, i, j in zip(range(parts), at, at[1:], strict=False) if i < j]
@@ -169,18 +172,15 @@ def frequent_phrases(docs: DataFrame, most_words: int = 4, least: int = 30) -> D
     shared = spark.sparkContext.broadcast(passed)
 
     def count(batches):
-        known, shift = Memo(_hash), np.uint64(64 - _FILTER)
+        shift = np.uint64(64 - _FILTER)
         for langs, words, sizes in _chunks(batches):
-            of = np.repeat(np.arange(len(langs)), sizes)
-            seen: dict[str, int] = {}
-            for lang, n in zip(langs, sizes, strict=True):
-                seen.setdefault(lang, 0)
-            lang_ids = {lang: i for i, lang in enumerate(seen)}
-            out = [[], [], [], []]
-            for n, starts, keys in _phrases(langs, words, sizes, known, most_words):
+            of, out = np.repeat(np.arange(len(langs)), sizes), [[], [], [], []]
+            for n, starts, keys in _phrases(langs, words, sizes, most_words):
                 if n == 1:
-                    totals = np.bincount(np.array([lang_ids[x] for x in langs])[of[starts]], minlength=len(lang_ids)).tolist()
-                    for column, values in zip(out, (list(lang_ids), [None] * len(totals), [0] * len(totals), totals), strict=True):
+                    totals = Counter()
+                    for lang, total in zip(langs, np.bincount(of[starts], minlength=len(langs)).tolist(), strict=True):
+                        totals[lang] += total
+                    for column, values in zip(out, (totals.keys(), [None] * len(totals), [0] * len(totals), totals.values()), strict=True):
                         column += values
                 place = keys >> shift
                 hit = np.flatnonzero(shared.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
