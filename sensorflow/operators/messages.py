@@ -62,19 +62,37 @@ def payload_text(value: str = "value") -> Column:
     return F.col(value).cast("string")
 
 
-def json_object(value: str = "value") -> Column:
-    """The payload as a map of its top-level keys, NULL unless it is one complete JSON object.
+def _one_object(kind: str, value: str = "value") -> Column:
+    """The payload read as ``kind``, NULL unless it is one complete JSON object.
 
     Read as the only element of an array, since the parser ignores what follows an object.
     """
     wrapped = F.concat(F.lit("["), payload_text(value), F.lit("]"))
-    found = F.from_json(wrapped, "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(payload_text(value).rlike(r"^\s*\{[\s\S]*\}\s*\z") & (F.size(found) == 1), found[0])
+    found = F.array(F.from_json(wrapped, f"array<{kind}>", {"allowSingleQuotes": "false"}))
+    # The function's argument stands for the parsed payload, which is otherwise parsed at each mention.
+    only = F.transform(found, lambda objects: F.when(F.size(objects) == 1, objects[0]))[0]
+    return F.when(payload_text(value).rlike(r"^\s*\{[\s\S]*\}\s*\z"), only)
+
+
+def json_object(value: str = "value") -> Column:
+    """The payload as a map of its top-level keys, NULL unless it is one complete JSON object."""
+    return _one_object("map<string,string>", value)
 
 
 def decode_payload(value: str = "value") -> Column:
-    """The payload parsed against the 13-field wire schema (a struct)."""
-    return F.from_json(payload_text(value), WIRE_SCHEMA)
+    """The payload parsed against the 13-field wire schema: a struct, NULL unless it is one complete JSON object."""
+    return _one_object(WIRE_SCHEMA.simpleString(), value)
+
+
+def decoded_value(decoded: Column, layout: Layout = DEFAULT_LAYOUT, value: str = "value") -> Column:
+    """The measured value of a decoded payload.
+
+    The parser takes more spellings of infinity than the exact ones; only such values, which
+    are rare, are looked up again as text.
+    """
+    number = decoded[layout.value]
+    text = F.from_json(payload_text(value), f"{layout.value} string")[layout.value]
+    return F.when(~number.isin(float("inf"), float("-inf")) | F.trim(text, F.lit('"')).isin("Infinity", "-Infinity"), number)
 
 
 def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
@@ -82,9 +100,9 @@ def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFr
 
     A payload that is not one complete JSON object gives NULL in every field.
     """
-    staged = messages.select(*keep, decode_payload().alias("_m"), json_object().isNotNull().alias("_complete"))
-    fields = [F.when(F.col("_complete"), F.col("_m")[c]).alias(c) for c in READING_COLUMNS]
-    return staged.select(*keep, *fields)
+    staged = messages.select(*keep, "value", decode_payload().alias("_m"))
+    value = DEFAULT_LAYOUT.value
+    return staged.select(*keep, *((decoded_value(F.col("_m")) if c == value else F.col("_m")[c]).alias(c) for c in READING_COLUMNS))
 
 
 def timed_observations(decoded: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -93,12 +111,12 @@ def timed_observations(decoded: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> D
     return parsed.filter(is_usable_number(F.col(layout.value)) & F.col(layout.time).isNotNull())
 
 
-def typed_observations(messages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Usable messages as typed observations, one row per message (no deduplication)."""
-    rows = timed_observations(decode_messages(messages), layout)
+def typed_observations(messages: DataFrame, layout: Layout = DEFAULT_LAYOUT, keep=("partition", "offset")) -> DataFrame:
+    """Usable messages as typed observations, one row per message (no deduplication), with the columns ``keep``."""
+    rows = timed_observations(decode_messages(messages, keep), layout)
     rows = rows.withColumns({c: parse_coordinate(F.col(c)) for c in (layout.latitude, layout.longitude)})
     rows = calendar_parts(rows, layout.time)
-    return rows.select(*READING_COLUMNS, "year", "month", "day", "hour", "partition", "offset")
+    return rows.select(*READING_COLUMNS, "year", "month", "day", "hour", *keep)
 
 
 def event_hour_windows(messages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -110,13 +128,12 @@ def event_hour_windows(messages: DataFrame, layout: Layout = DEFAULT_LAYOUT) ->
     return timed.select("partition", "offset", "time", w.start.alias("window_start"), w.end.alias("window_end"))
 
 
-def quarantine_reason(layout: Layout = DEFAULT_LAYOUT) -> Column:
-    """On messages: 'malformed', else 'no_value', else 'bad_time', else NULL (usable)."""
-    decoded = decode_payload()
-    value = decoded[layout.value]
+def quarantine_reason(decoded: Column, layout: Layout = DEFAULT_LAYOUT) -> Column:
+    """Of messages with their decoded payload: 'malformed', else 'no_value', else 'bad_time', else NULL (usable)."""
+    value = decoded_value(decoded, layout)
     time = parse_timestamp(decoded[layout.time], layout.time_pattern)
     return (
-        F.when(json_object().isNull(), F.lit(MALFORMED))
+        F.when(decoded.isNull(), F.lit(MALFORMED))
         .when(value.isNull() | F.isnan(value), F.lit(NO_VALUE))
         .when(time.isNull(), F.lit(BAD_TIME))
     )
@@ -124,8 +141,9 @@ def quarantine_reason(layout: Layout = DEFAULT_LAYOUT) -> Column:
 
 def message_quarantine(messages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Messages without a usable reading, with their payload text and the reason."""
-    return messages.select(
-        "partition", "offset", payload_text().alias("value"), quarantine_reason(layout).alias("reason")
+    staged = messages.select("partition", "offset", "value", decode_payload().alias("_m"))
+    return staged.select(
+        "partition", "offset", payload_text().alias("value"), quarantine_reason(F.col("_m"), layout).alias("reason")
     ).filter(F.col("reason").isNotNull())
 
 
@@ -189,6 +207,36 @@ def precipitation_observations(messages: DataFrame, layout: Layout = DEFAULT_LAY
     return rows.filter(F.col(layout.sensor).contains(layout.precipitation_token))
 
 
+def message_account(messages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """One row: all messages, those without a usable reading, of other sensors and of precipitation."""
+    decoded = decode_messages(messages, keep=())
+    value, time = F.col(layout.value), parse_timestamp(F.col(layout.time), layout.time_pattern)
+    usable = is_usable_number(value) & time.isNotNull()
+    rain = F.coalesce(F.col(layout.sensor).contains(layout.precipitation_token), F.lit(False))
+    return decoded.select(usable.alias("usable"), rain.alias("rain")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("usable")).alias("unusable"),
+        F.count_if(F.col("usable") & ~F.col("rain")).alias("other_sensor"), F.count_if(F.col("usable") & F.col("rain")).alias("precipitation"),
+    )
+
+
+def export_topic_reconciliation(clean: DataFrame, messages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Hourly precipitation per department from the export beside that from the topic.
+
+    Redelivered messages count once. Each source becomes one row per hour and department first;
+    grouping both again matches them, NULL departments too, and keeps what only one source has.
+    """
+    rain = F.col(layout.sensor).contains(layout.precipitation_token)
+    once = typed_observations(messages.dropDuplicates(["value"]), layout)
+    both = None
+    for name, rows in (("export", clean), ("topic", once)):
+        hours = rows.where(rain).groupBy(F.date_trunc("hour", layout.time).alias("window_start"), layout.region).agg(
+            F.count(F.lit(1)).alias(f"{name}_readings"), F.avg(layout.value).alias(f"{name}_mean")
+        )
+        both = hours if both is None else both.unionByName(hours, allowMissingColumns=True)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("export_readings", "topic_readings")]
+    return both.groupBy("window_start", layout.region).agg(*counts, F.max("export_mean").alias("export_mean"), F.max("topic_mean").alias("topic_mean"))
+
+
 def hourly_means(rows: DataFrame, by: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Mean and count of the value per (UTC hour window, ``by``), windows flattened."""
     w = F.window(layout.time, "1 hour")

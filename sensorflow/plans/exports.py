@@ -5,15 +5,16 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.layout import DEFAULT_LAYOUT
 from sensorflow.operators.cleaning import clean_observations
+from sensorflow.operators.reports import daily_stats
 from sensorflow.sources.csv_export import csv_file_checks as file_checks
-from sensorflow.sources.csv_export import read_csv_export
+from sensorflow.sources.csv_export import read_csv_export, scan_csv, write_csv
 from sensorflow.sources.tables import read_csv_lines, read_readings
-from sensorflow.workspace import new_run_dir, use_utc
+from sensorflow.workspace import exists, new_run_dir, use_utc
 
 L = DEFAULT_LAYOUT
 
@@ -89,3 +90,64 @@ def incremental_clean_merge(spark: SparkSession, folder: str) -> DataFrame:
     batch = clean_observations(export_rows(spark, folder), L)
     merge_clean_rows(spark, table, batch)
     return read_clean_table(spark, table, columns)
+
+
+REPORT_DAY = ["year", "month", "day"]
+
+
+def update_daily_report(spark: SparkSession, table: str, report: str, batch: DataFrame) -> int:
+    """Bring the daily report at ``report`` in line with the clean table, in the months of a batch.
+
+    A day is out of date when the report counts another number of readings than the table, which
+    only ever grows. So a run that stopped between merging and reporting is made up for by the
+    next one. Other days are not written. Returns the number of days rewritten.
+    """
+    clean = same_months(read_clean_table(spark, table, batch.columns), batch)
+    held = clean.groupBy(*REPORT_DAY).agg(F.count(F.lit(1)).alias("held"))
+    if exists(spark, report):
+        reported = same_months(spark.read.parquet(report), batch).groupBy(*REPORT_DAY).agg(F.sum("readings").alias("reported"))
+        held = held.join(reported, REPORT_DAY, "left").where(~F.col("held").eqNullSafe(F.col("reported")))
+    days, fresh = new_run_dir(spark, "report-days"), new_run_dir(spark, "report-rows")
+    held.select(*REPORT_DAY).write.parquet(days)
+    stale = spark.read.parquet(days)
+    daily_stats(clean.join(stale, REPORT_DAY, "left_semi"), L).write.parquet(fresh)
+    rows = spark.read.parquet(fresh).repartition(*REPORT_DAY)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*REPORT_DAY).parquet(report)
+    return stale.count()
+
+
+def take_in_export(spark: SparkSession, table: str, report: str, batch: DataFrame) -> int:
+    """Merge new clean rows into the table and update the report; repeating it changes nothing."""
+    merge_clean_rows(spark, table, batch)
+    return update_daily_report(spark, table, report, batch)
+
+
+def daily_report_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly run: take new CSV files into the clean table and its daily report, and return the report."""
+    use_utc(spark)
+    base = new_run_dir(spark, "nightly")
+    table, report = f"{base}/clean", f"{base}/daily-sensor-stats"
+    write_clean_table(clean_observations(read_readings(spark, folder), L), table)
+    before = spark.read.parquet(table)
+    update_daily_report(spark, table, report, before)
+    staged = new_run_dir(spark, "nightly-batch")
+    clean_observations(export_rows(spark, folder), L).write.parquet(staged)
+    take_in_export(spark, table, report, spark.read.parquet(staged))
+    return spark.read.parquet(report).select(*REPORT_DAY, L.sensor, "mean", "min", "max", "stddev", "readings")
+
+
+def release_csv(clean: DataFrame, folder: str) -> DataFrame:
+    """Write a table as headed CSV files and return it read back; fails if the row counts differ."""
+    spark, rows = clean.sparkSession, Observation()
+    write_csv(clean.observe(rows, F.count(F.lit(1)).alias("rows")), folder)
+    released = scan_csv(spark, folder, clean.schema)
+    found = released.count()
+    if found != rows.get["rows"]:
+        raise RuntimeError(f"{folder} holds {found} rows, but {rows.get['rows']} were written")
+    return released
+
+
+def clean_csv_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Release the clean table as CSV files for other tools, checked by reading them back."""
+    use_utc(spark)
+    return release_csv(clean_observations(read_readings(spark, folder), L), new_run_dir(spark, "csv-release"))

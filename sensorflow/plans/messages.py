@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.layout import DEFAULT_LAYOUT
 from sensorflow.operators import messages as ops
+from sensorflow.plans.batch import clean_table
 from sensorflow.sources.tables import read_message_table
 from sensorflow.workspace import new_run_dir, use_utc
 
@@ -50,3 +51,8 @@ def offset_continuity(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_precipitation_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return ops.hourly_precipitation_backfill(_messages(spark, folder), L)
+
+
+def export_topic_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours and departments for which the export and the topic hold different precipitation."""
+    return ops.export_topic_reconciliation(clean_table(spark, folder), _messages(spark, folder), L)

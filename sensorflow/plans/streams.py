@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.layout import DEFAULT_LAYOUT
-from sensorflow.sources.tables import read_message_table, table_path
-from sensorflow.sources.topic import Transport, read_messages
+from sensorflow.operators import messages as message_ops
+from sensorflow.operators.stations import station_registry
+from sensorflow.plans.batch import clean_table, write_table
+from sensorflow.sources.tables import read_message_table, read_readings, table_path
+from sensorflow.sources.topic import Transport, publish_messages, read_messages
 from sensorflow.streaming import hourly, ingest
 from sensorflow.workspace import new_run_dir, use_utc
 
@@ -133,3 +136,55 @@ def dedupe_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "deduped-messages")
     ingest.dedupe_redelivered(message_stream(spark, folder), paths.sink, paths.checkpoint)
     return ingest.first_deliveries(spark, paths.sink)
+
+
+def export_to_hourly_precipitation(spark: SparkSession, folder: str, transport: Transport | None = None, paths: StreamPaths | None = None) -> DataFrame:
+    """Publish the export to a topic, stream the topic and return the hourly means per department.
+
+    The export is history, so no reading is late. The topic is a folder, or what ``transport``
+    names, such as a Kafka topic; with the ``paths`` of an earlier run the stream goes on from there.
+    """
+    use_utc(spark)
+    transport = transport or Transport.files(new_run_dir(spark, "observations-topic"))
+    paths = paths or StreamPaths.fresh(spark, "export-hourly")
+    publish_messages(message_ops.wire_messages(read_readings(spark, folder), L), transport)
+    hourly.run_update_stream(hourly.hourly_stream(read_messages(spark, transport), L.region, L, delay=None), paths.sink, paths.checkpoint)
+    return hourly_precipitation_result(spark, paths)
+
+
+def current_conditions(spark: SparkSession, folder: str, paths: StreamPaths | None = None) -> DataFrame:
+    """The latest reading of every station sensor, kept in a table that the message stream updates."""
+    paths = paths or StreamPaths.fresh(spark, "current-conditions")
+    ingest.keep_board(message_stream(spark, folder), paths.sink, paths.checkpoint, L)
+    board = ingest.read_board(spark, paths.sink)
+    if board is None:
+        board = spark.createDataFrame([], BOARD_SCHEMA)
+    return board.withColumnRenamed("timestamp", "arrived").drop("topic", "partition", "offset")
+
+
+BOARD_SCHEMA = (
+    "CodigoEstacion string, CodigoSensor string, FechaObservacion timestamp, ValorObservado double, DescripcionSensor string, "
+    "UnidadMedida string, Departamento string, Municipio string, timestamp timestamp, topic string, partition bigint, offset bigint"
+)
+
+
+def enrich_messages(spark: SparkSession, folder: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Streamed observations with the missing names, places and positions of their stations filled in."""
+    paths = paths or StreamPaths.fresh(spark, "enriched-messages")
+    registry = write_table(station_registry(clean_table(spark, folder), L), new_run_dir(spark, "station-registry"))
+    ingest.enrich_to_table(message_stream(spark, folder), registry, paths.sink, paths.checkpoint, L)
+    return spark.read.parquet(paths.sink)
+
+
+def hourly_stream_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the hourly precipitation stream and account for every message it read.
+
+    Spark's own count of late rows is taken after rows of a group are combined. Here the kept
+    messages are counted one by one in the topic; those that no hourly mean counts were dropped.
+    """
+    paths = StreamPaths.fresh(spark, "hourly-audit")
+    run_hourly_precipitation(spark, folder, paths)
+    counted = hourly_precipitation_result(spark, paths).agg(F.coalesce(F.sum("readings"), F.lit(0)).alias("counted"))
+    return message_ops.message_account(read_message_table(spark, folder), L).crossJoin(counted).select(
+        "messages", "unusable", "other_sensor", "counted", (F.col("precipitation") - F.col("counted")).alias("dropped_late")
+    )

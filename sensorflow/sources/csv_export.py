@@ -22,22 +22,30 @@ EXPORT_HEADER = ",".join(READING_COLUMNS)
 _BOM = "\ufeff"
 
 
-def scan_csv(spark: SparkSession, path: str, schema=RAW_SCHEMA, encoding: str = "UTF-8") -> DataFrame:
-    """Read headed CSV files with a declared schema (all text by default).
+_CSV = {
+    "header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
-    Quoted fields may hold commas, and a doubled quote inside stands for one quote. An
-    empty field is NULL; a line with too few fields gets NULL for the missing ones.
+
+def write_csv(df: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:
+    """Write headed, comma-separated UTF-8 files.
+
+    Fields with a comma, a double quote or a line break stand in double quotes, inner quotes are
+    doubled and a backslash is an ordinary character. NULL and empty text are empty fields. A
+    file whose fields hold line breaks is read by one task, so files are kept small.
     """
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return _empty_to_null(df, [f.name for f in schema.fields])
+    df.write.options(**_CSV, maxRecordsPerFile=rows_per_file).csv(folder)
+
+
+def scan_csv(spark: SparkSession, path: str, schema=RAW_SCHEMA) -> DataFrame:
+    """Read headed CSV files with a declared schema (all text by default); the header has to match it.
+
+    Quoted fields may hold commas and line breaks, and a doubled quote inside stands for one
+    quote. An empty field is NULL. Text that a declared type can't hold fails the job.
+    """
+    reader = spark.read.schema(schema).options(**_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST", positiveInf="Infinity", negativeInf="-Infinity")
+    return reader.csv(path)
 
 
 def _empty_to_null(df: DataFrame, columns) -> DataFrame:

@@ -2,9 +2,8 @@
 
 A ``Transport`` names where messages live: a Kafka topic, or a folder. Both expose the
 columns a Kafka source delivers (``key``, ``value``, ``topic``, ``partition``, ``offset``,
-``timestamp``, ``timestampType``). A folder holds Parquet files of such messages (for
-example the raw message archive) when read, and JSON lines (one message per line) when
-written. Kafka needs the ``spark-sql-kafka-0-10`` package on the classpath.
+``timestamp``, ``timestampType``). A folder holds Parquet files of such messages; what is
+published to it can be streamed from it like a Kafka topic. Kafka needs the ``spark-sql-kafka-0-10`` package on the classpath.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.layout import MESSAGE_SCHEMA
+from sensorflow.workspace import exists
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,8 @@ def publish_messages(messages: DataFrame, transport: Transport) -> None:
     """Write keyless messages (``key``, ``value``) and return once all are flushed.
 
     The write is one distributed Spark job; it raises when any write fails. Kafka retries
-    may deliver a message twice. A folder receives one JSON message per line.
+    may deliver a message twice. In a folder, each writing task is a topic partition, whose
+    offsets go on after those that the folder holds.
     """
     if transport.kind == "kafka":
         writer = (
@@ -89,11 +90,20 @@ def publish_messages(messages: DataFrame, transport: Transport) -> None:
         writer.save()
         return
     if transport.kind == "files":
-        messages.select(F.col("value").cast("string").alias("value")).write.mode("append").text(transport.path)
+        spark, last = messages.sparkSession, None
+        if exists(spark, transport.path):
+            last = spark.read.schema(MESSAGE_SCHEMA).parquet(transport.path).agg(F.max("offset")).first()[0]
+        place = F.monotonically_increasing_id()
+        messages.select(
+            F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+            F.lit(transport.topic or "observations").alias("topic"), F.shiftright(place, 33).alias("partition"),
+            (place.bitwiseAND(F.lit((1 << 33) - 1)) + (0 if last is None else last + 1)).alias("offset"),
+            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+        ).write.mode("append").parquet(transport.path)
         return
     raise ValueError(f"unknown transport kind: {transport.kind}")
 
 
 def read_published(spark: SparkSession, transport: Transport) -> DataFrame:
-    """Messages published to a folder, as (key, value) with a NULL key."""
-    return spark.read.text(transport.path).select(F.lit(None).cast("binary").alias("key"), "value")
+    """Messages published to a folder, as (key, value) with the value as text."""
+    return read_messages(spark, transport, streaming=False).select("key", F.col("value").cast("string").alias("value"))

@@ -36,16 +36,17 @@ def hourly_stream(
     by: str,
     layout: Layout = DEFAULT_LAYOUT,
     precipitation_only: bool = True,
-    delay: str = "10 minutes",
+    delay: str | None = "10 minutes",
 ) -> DataFrame:
     """Mean and count per (hour window, ``by``) over a message stream (or batch).
 
-    The sensor filter comes before the watermark, so other sensors never advance it.
+    The sensor filter comes before the watermark, so other sensors never advance it. Without a
+    ``delay`` no row is late and windows never close, which suits a bounded history.
     """
     rows = timed_observations(decode_messages(messages, keep=()), layout)
     if precipitation_only:
         rows = rows.filter(F.col(layout.sensor).contains(layout.precipitation_token))
-    return hourly_means(watermark(rows, layout.time, delay), by, layout)
+    return hourly_means(watermark(rows, layout.time, delay) if delay else rows, by, layout)
 
 
 @dataclass

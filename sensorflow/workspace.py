@@ -43,8 +43,25 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path of any file system that Spark reads."""
+    system, place = _file_system(spark, path)
+    return system.exists(place)
+
+
+def _file_system(spark: SparkSession, path: str):
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system that Spark reads; none if there is no such folder."""
+    system, place = _file_system(spark, path)
+    return sorted(f.getPath().getName() for f in system.listStatus(place)) if system.exists(place) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job has written itself."""
+    system, place = _file_system(spark, path)
+    system.delete(place, True)
 
 
 def use_utc(spark: SparkSession) -> None:
