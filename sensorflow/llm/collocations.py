@@ -25,8 +25,8 @@ _ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
 _TOKENS = 1_000_000
 #: Bits of the phrase filter's index; the filter takes 16 MB, whatever the corpus.
 _FILTER = 27
-#: Phrases that one summary should see.
-_MASS = 100_000_000
+#: Phrases that one summary should see at most; they reach their task in one Arrow batch.
+_MASS = 20_000_000
 _MIX = np.random.default_rng(20250111).integers(0, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -68,27 +68,31 @@ def _phrases(langs: list[str], words: list[bytes], sizes: list[int], most_words:
 def _summaries(most_words: int, bits: int, parts: int):
     """Rows (part, keys, counts): the phrases of a chunk, by the upper ``bits`` bits of their hashes.
 
-    Keys are sorted and stored as the gaps between them, bytes of equal worth together, since
-    the upper ones are mostly zero and compress well.
+    Keys count from the start of their part. They are sorted and stored as the gaps between them,
+    bytes of equal worth together, since the upper ones are mostly zero and compress well.
     """
+    span = (1 << bits) // parts
 
     def run(batches):
         for chunk in _chunks(batches):
             keys = np.concatenate([k for _, _, k in _phrases(*chunk, most_words)]) >> np.uint64(64 - bits)
             keys, counts = np.unique(keys, return_counts=True)
-            at = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << bits) // parts))
-            out = [(p, _gaps(keys[i:j]), counts[i:j].astype("<u4").tobytes()) for p, i, j in zip(range(parts), at, at[1:], strict=False) if i < j]
+            at = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) * np.uint64(span))
+            out = [(p, _gaps(keys[i:j] - np.uint64(p * span)), counts[i:j].astype("<u4").tobytes()) for p, i, j in zip(range(parts), at, at[1:], strict=False) if i < j]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)] if out else [pa.array([], pa.int32()), pa.array([], pa.binary()), pa.array([], pa.binary())], ["part", "keys", "counts"])
 
     return run
 
 
 def _gaps(keys: np.ndarray) -> bytes:
-    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    width = 4 if gaps.max() < 1 << 32 else 8
+    return gaps.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def _keys(gaps: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(gaps, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel(), dtype=np.uint64)
+def _keys(gaps: bytes, n: int) -> np.ndarray:
+    width = len(gaps) // n
+    return np.cumsum(np.frombuffer(gaps, np.uint8).reshape(width, n).T.copy().view(f"<u{width}").ravel(), dtype=np.uint64)
 
 
 class Summary:
@@ -121,7 +125,7 @@ class Summary:
         return self.keys[self.counts + self.lost >= self.least]
 
 
-def _survivors(least: int, bits: int):
+def _survivors(least: int, bits: int, parts: int):
     """Filter words (at, bits) that mark all phrases of a part that may be frequent; batches are sorted by part."""
 
     def run(batches):
@@ -129,7 +133,7 @@ def _survivors(least: int, bits: int):
 
         def marks():
             summary.merge(keys, counts)
-            place = summary.survivors() >> np.uint64(bits - _FILTER)
+            place = (summary.survivors() + np.uint64(part * ((1 << bits) // parts))) >> np.uint64(bits - _FILTER)
             at, first = np.unique(place >> np.uint64(6), return_index=True)
             marked = np.bitwise_or.reduceat(np.uint64(1) << (place & np.uint64(63)), first) if len(first) else place
             return pa.record_batch([pa.array(at.view(np.int64)), pa.array(marked.view(np.int64))], ["at", "bits"])
@@ -140,10 +144,10 @@ def _survivors(least: int, bits: int):
                     if summary:
                         yield marks()
                     part, summary, keys, counts, size = p.as_py(), Summary(least), [], [], 0
-                keys.append(_keys(gaps.as_buffer()))
                 counts.append(np.frombuffer(n.as_buffer(), "<u4").astype(np.int64))
+                keys.append(_keys(gaps.as_buffer(), len(counts[-1])))
                 size += len(keys[-1])
-                if size > max(4_000_000, len(summary.keys)):
+                if size > max(1_000_000, len(summary.keys)):
                     summary.merge(keys, counts)
                     keys, counts, size = [], [], 0
         if summary:
@@ -166,7 +170,7 @@ def frequent_phrases(docs: DataFrame, most_words: int = 4, least: int = 30) -> D
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     summaries = docs.select("lang", "text").mapInArrow(_summaries(most_words, bits, parts), "part int, keys binary, counts binary")
     ranged = summaries.repartition(max(width, parts), "part").sortWithinPartitions("part")
-    marks = ranged.mapInArrow(_survivors(least, bits), "at long, bits long").toArrow()
+    marks = ranged.mapInArrow(_survivors(least, bits, parts), "at long, bits long").toArrow()
     passed = np.zeros(1 << (_FILTER - 6), np.uint64)
     passed[marks.column("at").to_numpy()] = marks.column("bits").to_numpy().view(np.uint64)
     shared = spark.sparkContext.broadcast(passed)
