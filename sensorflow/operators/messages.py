@@ -92,7 +92,9 @@ def decoded_value(decoded: Column, layout: Layout = DEFAULT_LAYOUT, value: str =
     """
     number = decoded[layout.value]
     text = F.from_json(payload_text(value), f"{layout.value} string")[layout.value]
-    return F.when(~number.isin(float("inf"), float("-inf")) | F.trim(text, F.lit('"')).isin("Infinity", "-Infinity"), number)
+    exact = F.when(F.trim(text, F.lit('"')).isin("Infinity", "-Infinity"), number)
+    # A branch is only evaluated when it is taken, unlike the second half of an "or".
+    return F.when(number.isin(float("inf"), float("-inf")), exact).otherwise(number)
 
 
 def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
