@@ -2,8 +2,8 @@
 
 No piece of the model spans from a word to the blank after it, so a text's words are cut on
 their own. New words are held together in ragged arrays and merged in step: in every round
-each word joins its best pair, until no word has a pair left; what remains is counted. Counts
-of words seen before are looked up.
+each word joins its best pair wherever it stands, until no word has a pair left; what remains
+is counted. Counts of words seen before are looked up.
 """
 
 from __future__ import annotations
@@ -61,13 +61,16 @@ class PieceCounter:
         made = np.full(len(symbol), -1)
         made[:-1] = np.where(word[:-1] == word[1:], self._merge(symbol[:-1], symbol[1:]), -1)
         while len(symbol):
-            place = np.where(made >= 0, self.rank[made] * len(symbol) + np.arange(len(symbol)), never)
+            place = np.where(made >= 0, self.rank[made], never)
             start = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             best = np.minimum.reduceat(place, start)
             ends = np.r_[start[1:], len(symbol)]
             done = best == never
             out[word[start[done]]] += (ends - start)[done]
-            at = best[~done] % len(symbol)
+            at = np.flatnonzero((place == np.repeat(best, ends - start)) & (place != never))
+            # Of places that overlap, as in a run of one letter, every second one joins.
+            first = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+            at = at[(at - np.repeat(at[first], np.diff(first, append=len(at)))) % 2 == 0]
             symbol[at] = made[at]
             keep = np.repeat(~done, ends - start)
             keep[at + 1] = False
