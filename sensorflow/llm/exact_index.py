@@ -2,9 +2,13 @@
 
 Entries are keyed by SHA-256. A directory maps key prefixes to buckets; it starts with one
 bucket and doubles while a bucket is overfull, splitting only the overfull ones. Owner tasks
-then take whole buckets in key order, chain entries whose keys collide and compare the
-texts' bytes. Copies within a batch are merged before anything moves, so a text that makes
-up a third of the table reaches its owner once per batch, not once per row.
+then take ranges of neighbouring buckets that hold about equally many bytes, chain entries
+whose keys collide and compare the texts' bytes. Copies within a batch are merged before
+anything moves, so a text that makes up a third of the table reaches its owner once per
+batch, not once per row.
+
+The directory has at most 65,536 prefixes however large the table is, so the driver can hold
+it. Owners read their entries sorted by key, which lets buckets outgrow their capacity.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from sensorflow.llm.common import store
 
 _ENTRY = "entry long, id long, best boolean, digest binary, text string, copies long, largest long"
 _NONE = -(2**63)
+#: Bits of the longest key prefix in the directory, and the most owner tasks.
+_DEPTH, _MOST_OWNERS = 16, 16_384
 
 
 def _enter(batches):
@@ -42,26 +48,33 @@ def _enter(batches):
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], [c.split()[0] for c in _ENTRY.split(", ")])
 
 
-def directory(sizes: dict[int, int], depth: int, capacity: int) -> list[int]:
-    """First key prefix, of ``depth`` bits, of every bucket.
+def directory(sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """First key prefix of every bucket.
 
-    ``sizes`` has the bytes under each prefix. A bucket above the capacity splits in two,
-    which doubles the directory when the bucket was as deep as that.
+    ``sizes`` has the bytes under each prefix of the deepest directory allowed. A bucket above
+    the capacity splits in two, which doubles the directory when the bucket was as deep as that.
     """
-    totals = [np.zeros(1 << depth)]
-    np.add.at(totals[0], list(sizes), list(sizes.values()))
+    totals = [sizes]
     while len(totals[0]) > 1:
         totals.insert(0, totals[0].reshape(-1, 2).sum(1))
-    starts, splitting = [], [0]
-    for level in range(depth + 1):
-        over = [b for b in splitting if totals[level][b] > capacity and level < depth]
-        starts += [b << (depth - level) for b in set(splitting).difference(over)]
-        splitting = [x for b in over for x in (2 * b, 2 * b + 1)]
-    return sorted(starts)
+    starts, splitting = [], np.zeros(1, np.int64)
+    for level, held in enumerate(totals):
+        over = (held[splitting] > capacity) & (level < len(totals) - 1)
+        starts.append(splitting[~over] << (len(totals) - 1 - level))
+        splitting = (2 * splitting[over, None] + np.arange(2)).ravel()
+    return np.sort(np.concatenate(starts))
+
+
+def owners(sizes: np.ndarray, starts: np.ndarray, tasks: int) -> np.ndarray:
+    """The owner task of every key prefix: neighbouring buckets, about as many bytes for each task."""
+    held = np.add.reduceat(sizes, starts)
+    middle = np.cumsum(held) - held / 2
+    task = np.minimum(middle * tasks / max(1, held.sum()), tasks - 1).astype(np.int32)
+    return np.repeat(task, np.diff(np.append(starts, len(sizes))))
 
 
 def _own(batches):
-    """Rows (entry, keep_id, group_size, kept_entry) for each entry of the task's sorted buckets."""
+    """Rows (entry, keep_id, group_size, kept_entry) for each entry of the task's buckets, sorted by key."""
     key, chain = None, []
 
     def settled():
@@ -101,17 +114,18 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     index = store(rows.mapInArrow(_enter, _ENTRY), "entries")
     heads = index.where("best")
-    prefix = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long")
-    total = heads.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    depth = min(32, max(1, int(total // capacity)).bit_length() + 3)
-    sizes = heads.groupBy(F.shiftright(prefix, 32 - depth).alias("p")).agg(F.sum(F.octet_length("text") + 64)).collect()
-    starts = np.array(directory({r[0]: r[1] for r in sizes}, depth, capacity))
-
-    @F.pandas_udf("long")
-    def bucket(p: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(starts, p.to_numpy() >> (32 - depth), side="right") - 1)
-
-    width = max(len(starts), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    owned = heads.withColumn("bucket", bucket(prefix)).repartition(width, "bucket").sortWithinPartitions("bucket", "digest")
+    prefix = F.conv(F.hex(F.substring("digest", 1, _DEPTH // 8)), 16, 10).cast("int")
+    sizes = np.zeros(1 << _DEPTH)
+    for row in heads.groupBy(prefix.alias("prefix")).agg(F.sum(F.octet_length("text") + 64).alias("bytes")).collect():
+        sizes[row["prefix"]] = row["bytes"]
+    width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = max(width, min(_MOST_OWNERS, int(sizes.sum() // (4 * capacity))))
+    owner_of = owners(sizes, directory(sizes, capacity), width)
+
+    @F.pandas_udf("int")
+    def owner(p: pd.Series) -> pd.Series:
+        return pd.Series(owner_of[p.to_numpy()])
+
+    owned = heads.repartitionById(width, owner(prefix)).sortWithinPartitions("digest")
     found = owned.select("digest", "text", "entry", "copies", "largest").mapInArrow(_own, "of long, keep_id long, group_size long, kept_entry long")
     return index.drop("text").join(found, F.col("entry") == F.col("of")).select("id", "keep_id", "group_size", (F.col("best") & (F.col("entry") == F.col("kept_entry"))).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
