@@ -44,6 +44,35 @@ def parse_timestamp(text: Column, pattern: str = "yyyy MMM dd hh:mm:ss a") -> Co
     return F.try_to_timestamp(text, F.lit(pattern))
 
 
+#: Spanish month names and the English abbreviations that the export's time pattern knows.
+SPANISH_MONTHS = {
+    "enero": "Jan",
+    "febrero": "Feb",
+    "marzo": "Mar",
+    "abril": "Apr",
+    "mayo": "May",
+    "junio": "Jun",
+    "julio": "Jul",
+    "agosto": "Aug",
+    "septiembre": "Sep",
+    "octubre": "Oct",
+    "noviembre": "Nov",
+    "diciembre": "Dec",
+}
+
+
+def parse_foreign_timestamp(text: Column, pattern: str = "yyyy MMM dd hh:mm:ss a") -> Column:
+    """Time text with a Spanish month, or in ISO form without a zone, as a timestamp; else NULL.
+
+    The month is its Spanish name or at least the first three letters of it, in any letter case;
+    the rest follows ``pattern``, whose second part is the month.
+    """
+    part = lambda n: F.regexp_extract(text, r"^([^ ]+) ([A-Za-z]{3,}) (.+)\z", n)
+    month = F.coalesce(*(F.when((part(2) != "") & F.startswith(F.lit(name), F.lower(part(2))), short) for name, short in SPANISH_MONTHS.items()))
+    spanish = parse_timestamp(F.concat(part(1), F.lit(" "), month, F.lit(" "), part(3)), pattern)
+    return F.coalesce(spanish, parse_timestamp(text, "yyyy-MM-dd'T'HH:mm:ss"))
+
+
 def parse_coordinate(text: Column) -> Column:
     """Coordinate text as a double, outer blanks ignored, commas kept (``4,6`` is NULL)."""
     return _decimal(F.trim(text))

@@ -17,6 +17,7 @@ from sensorflow.functions.values import (
     is_usable_number,
     lenient_text,
     parse_coordinate,
+    parse_foreign_timestamp,
     parse_number,
     parse_timestamp,
 )
@@ -121,6 +122,17 @@ def clean_observations(raw: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataF
     return calendar_parts(dedupe_rows(parsed), layout.time)
 
 
+def recovered_observations(raw: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Clean rows of the readings whose time :func:`clean_observations` can't read.
+
+    Times with Spanish months and ISO times are read instead; all else is cleaned alike.
+    """
+    time = F.col(layout.time)
+    lost = raw.where(parse_timestamp(time, layout.time_pattern).isNull())
+    parsed = lost.withColumns({layout.value: parse_number(F.col(layout.value)), layout.time: parse_foreign_timestamp(time, layout.time_pattern)})
+    return calendar_parts(dedupe_rows(cast_coordinates(drop_incomplete(parsed, layout), layout)), layout.time)
+
+
 def nullify_missing(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """Turn string cells whose whole text is a missing-value token into NULL.
 

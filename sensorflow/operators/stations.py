@@ -26,6 +26,7 @@ SENSOR_COLUMNS = {
     "0239": "radiation",
 }
 ANGLES = ("wind_direction",)
+RIVER_LEVEL = "0230"
 
 
 def full_station_code(code: Column) -> Column:
@@ -76,6 +77,16 @@ def daily_rainfall(clean: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
     return rain.groupBy(layout.station, F.to_date(layout.time).alias("date")).agg(F.sum(layout.value).alias("total"))
 
 
+def _half(a: Column, b: Column) -> Column:
+    return F.pow(F.sin((a - b) / 2), 2)
+
+
+def distance_km(lat: Column, lon: Column, lat2: Column, lon2: Column) -> Column:
+    """Distance along the globe's surface between two positions in radians."""
+    chord = _half(lat, lat2) + F.cos(lat) * F.cos(lat2) * _half(lon, lon2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
+
 def nearby_stations(registry: DataFrame, km: float = 50.0, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """(station, neighbour): all ordered pairs of stations at most ``km`` apart on the globe.
 
@@ -93,10 +104,8 @@ def nearby_stations(registry: DataFrame, km: float = 50.0, layout: Layout = DEFA
     for c in ("x", "y", "z"):
         around = around.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)))
     around = around.withColumnsRenamed({"station": "neighbour", "lat": "lat2", "lon": "lon2"})
-    half = lambda a, b: F.pow(F.sin((F.col(a) - F.col(b)) / 2), 2)
-    chord = half("lat", "lat2") + F.cos("lat") * F.cos("lat2") * half("lon", "lon2")
-    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
-    return placed.join(around, ["x", "y", "z"]).where((F.col("station") != F.col("neighbour")) & (distance <= km)).select("station", "neighbour")
+    near = distance_km(*map(F.col, ("lat", "lon", "lat2", "lon2"))) <= km
+    return placed.join(around, ["x", "y", "z"]).where((F.col("station") != F.col("neighbour")) & near).select("station", "neighbour")
 
 
 def neighbour_rainfall(totals: DataFrame, pairs: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -109,6 +118,72 @@ def neighbour_rainfall(totals: DataFrame, pairs: DataFrame, layout: Layout = DEF
     )
 
 
+def nearby_grid_points(registry: DataFrame, km: float = 50.0, per_degree: int = 4, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """(station, latitude, longitude, km): the points of a regular grid at most ``km`` from each station.
+
+    Longitudes run from -180 to below 180. For every latitude in reach the spherical distance gives
+    the span of longitudes, so a station lists its own surroundings only, also near the poles, where
+    the span is the whole circle.
+    """
+    reach = km / EARTH_RADIUS_KM
+    degrees = lambda c: F.degrees(c) * per_degree
+    lat, lon, row, other = F.radians(layout.latitude), F.radians(layout.longitude), F.radians(F.col("row") / per_degree), F.radians(F.col("column") / per_degree)
+    placed = registry.where(F.col(layout.station).isNotNull() & F.col(layout.latitude).isNotNull())
+    first, last = F.ceil(degrees(lat - reach)), F.floor(degrees(lat + reach))
+    rows = placed.withColumn("row", F.explode(F.sequence(F.greatest(first, F.lit(-90 * per_degree)), F.least(last, F.lit(90 * per_degree)))))
+    share = (F.pow(F.sin(F.lit(reach / 2)), 2) - _half(lat, row)) / (F.cos(lat) * F.cos(row))
+    # A hair wider than the exact span, which the distance then decides.
+    span = 2 * F.asin(F.sqrt(F.greatest(share, F.lit(0.0)))) + 1e-9
+    around = F.sequence(F.ceil(degrees(lon - span)), F.floor(degrees(lon + span)))
+    circle = F.sequence(F.lit(-180 * per_degree).cast("long"), F.lit(180 * per_degree - 1).cast("long"))
+    points = rows.withColumn("column", F.explode(F.when(share < 0.999, around).otherwise(circle)))
+    points = points.withColumn("column", F.pmod(F.col("column") + 180 * per_degree, F.lit(360 * per_degree)) - 180 * per_degree)
+    found = points.select(layout.station, (F.col("row") / per_degree).alias("latitude"), (F.col("column") / per_degree).alias("longitude"), distance_km(lat, lon, row, other).alias("km"))
+    return found.where(F.col("km") <= km)
+
+
+def rainfall_map(totals: DataFrame, points: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Each date's rainfall at grid points: the mean of the stations around, weighted by 1 / distance squared.
+
+    Stations on the point itself, within a millimetre, replace all others.
+    """
+    there, weight = F.col("km") < 1e-6, 1 / F.greatest(F.pow("km", 2), F.lit(1e-12))
+    around = totals.join(points, layout.station).groupBy("date", "latitude", "longitude").agg(
+        F.avg(F.when(there, F.col("total"))).alias("own"), (F.sum(F.when(~there, F.col("total") * weight)) / F.sum(F.when(~there, weight))).alias("mean"),
+        F.min("total").alias("least"), F.max("total").alias("most"), F.count(F.lit(1)).alias("stations"),
+    )
+    # Rounding must not carry a mean beyond the totals it is made of.
+    rainfall = F.greatest("least", F.least("most", F.coalesce("own", "mean")))
+    return around.select("date", "latitude", "longitude", rainfall.alias("rainfall"), "stations")
+
+
+def river_response(clean: DataFrame, lags: int = 48, least_hours: int = 30, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Correlation of each zone's hourly rain with its river levels 0 to ``lags`` hours later.
+
+    Levels count from their station's mean, since stations measure from different zero points.
+    Readings are summed by station and hour before anything else, so that a station's mean comes
+    from a window over its hours. Hourly figures are rounded to nine places: a constant level
+    then stays constant.
+    """
+    value, zone = F.col(layout.value), F.col(layout.zone)
+    hour = F.floor(F.unix_seconds(layout.time) / 3600).alias("hour")
+    kept = clean.where(zone.isNotNull() & finite_or_null(value).isNotNull() & (value != MISSING))
+    rain = kept.where(F.col(layout.sensor).contains(layout.precipitation_token) & (value >= 0)).groupBy(layout.zone, hour).agg(F.round(F.avg(value), 9).alias("rain"))
+    levels = kept.where((F.col(layout.sensor_code) == RIVER_LEVEL) & F.col(layout.station).isNotNull())
+    levels = levels.groupBy(layout.zone, layout.station, hour).agg(F.sum(value).alias("level"), F.count(value).alias("n"))
+    station = Window.partitionBy(layout.zone, layout.station)
+    above = F.col("level") - F.col("n") * F.sum("level").over(station) / F.sum("n").over(station)
+    river = levels.withColumn("above", above).groupBy(layout.zone, "hour").agg(F.round(F.sum("above") / F.sum("n"), 9).alias("river"))
+    later = rain.join(river.select(layout.zone).distinct(), layout.zone, "left_semi").withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(lags))))
+    both = later.withColumn("hour", F.col("hour") + F.col("lag_hours")).join(river, [layout.zone, "hour"], "left")
+    seen = F.when(F.col("river").isNotNull(), F.col("rain"))
+    varied = (F.min(seen) < F.max(seen)) & (F.min("river") < F.max("river"))
+    correlation = F.try_divide(F.covar_pop(seen, F.col("river")), F.stddev_pop(seen) * F.stddev_pop("river"))
+    return both.groupBy(layout.zone, "lag_hours").agg(
+        F.count("river").alias("hours"), F.when((F.count("river") >= least_hours) & varied, correlation).alias("correlation")
+    )
+
+
 def rainfall_indices(totals: DataFrame, wet: float = 1.0, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Yearly rainfall indices per station from its daily totals, which are rounded to 0.01.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.layout import DEFAULT_LAYOUT
-from sensorflow.operators.cleaning import clean_observations
+from sensorflow.operators.cleaning import clean_observations, recovered_observations
 from sensorflow.operators.reports import daily_stats
 from sensorflow.sources.csv_export import csv_file_checks as file_checks
 from sensorflow.sources.csv_export import read_csv_export, scan_csv, write_csv
@@ -51,12 +51,17 @@ def read_clean_table(spark: SparkSession, table: str, columns: list[str]) -> Dat
 
 
 def merge_clean_rows(spark: SparkSession, table: str, batch: DataFrame) -> int:
+    """Merge as :func:`add_clean_rows` does and return the number of rows added."""
+    return add_clean_rows(spark, table, batch).count()
+
+
+def add_clean_rows(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Append to the clean table at ``table`` the distinct batch rows it does not hold yet.
 
     Rows already in the table are never changed or removed, so merging the same batch
     again adds nothing. Rows are matched on every column, NULL equal to NULL. The batch is
     computed once and stored; of the table, only the months that the batch holds are read.
-    Returns the number of rows added.
+    Returns the rows added.
     """
     columns = batch.columns
     staged = new_run_dir(spark, "merge-batch")
@@ -71,7 +76,7 @@ def merge_clean_rows(spark: SparkSession, table: str, batch: DataFrame) -> int:
     new_rows.write.parquet(added)
     rows = spark.read.parquet(added)
     rows.write.mode("append").partitionBy(*MERGE_PARTITIONS).parquet(table)
-    return rows.count()
+    return rows
 
 
 def same_months(table: DataFrame, batch: DataFrame) -> DataFrame:
@@ -92,6 +97,14 @@ def incremental_clean_merge(spark: SparkSession, folder: str) -> DataFrame:
     return read_clean_table(spark, table, columns)
 
 
+def recovered_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the readings with Spanish or ISO times to the clean table and return those it didn't hold yet."""
+    use_utc(spark)
+    table, raw = new_run_dir(spark, "clean-recovered"), read_readings(spark, folder)
+    write_clean_table(clean_observations(raw, L), table)
+    return add_clean_rows(spark, table, recovered_observations(raw, L))
+
+
 REPORT_DAY = ["year", "month", "day"]
 
 

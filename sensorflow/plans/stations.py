@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorflow.layout import DEFAULT_LAYOUT as L
 from sensorflow.operators import stations
 from sensorflow.plans.batch import clean_table, stored_clean_table, write_table
 from sensorflow.workspace import new_run_dir
@@ -21,6 +22,17 @@ def neighbour_rainfall_check(spark: SparkSession, folder: str) -> DataFrame:
     return stations.neighbour_rainfall(totals, stations.nearby_stations(stations.station_registry(clean)))
 
 
+def rainfall_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The rainfall of every date on a grid of quarter degrees, from the stations within 50 km of each point."""
+    clean = stored_clean_table(spark, folder)
+    return stations.rainfall_map(stations.daily_rainfall(clean), stations.nearby_grid_points(stations.station_registry(clean)))
+
+
+def rain_river_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely river levels follow the rain of each hydrographic zone after 0 to 48 hours."""
+    return stations.river_response(stored_clean_table(spark, folder, L.station, L.sensor_code, L.time, L.value, L.zone, L.sensor))
+
+
 def rainfall_indices(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly totals, wet days, heaviest day and five days, and longest spells per station."""
     return stations.rainfall_indices(stations.daily_rainfall(clean_table(spark, folder)))

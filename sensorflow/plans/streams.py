@@ -176,6 +176,16 @@ def enrich_messages(spark: SparkSession, folder: str, paths: StreamPaths | None
     return spark.read.parquet(paths.sink)
 
 
+RAIN_ALERT_SCHEMA = "CodigoEstacion string, window_start timestamp, window_end timestamp, total double, readings bigint"
+
+
+def heavy_rain_alerts(spark: SparkSession, folder: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stations that collected 50 mm of rain or more within 24 hours, as the message stream reports them."""
+    paths = paths or StreamPaths.fresh(spark, "heavy-rain")
+    hourly.run_update_stream(hourly.rain_totals(message_stream(spark, folder), layout=L), paths.sink, paths.checkpoint)
+    return hourly.latest_state(spark, paths.sink, [L.station, "window_start", "window_end"], RAIN_ALERT_SCHEMA)
+
+
 def hourly_stream_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Run the hourly precipitation stream and account for every message it read.
 

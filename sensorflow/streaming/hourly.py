@@ -19,8 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.functions.values import finite_or_null
 from sensorflow.layout import DEFAULT_LAYOUT, Layout
-from sensorflow.operators.messages import decode_messages, hourly_means, timed_observations
+from sensorflow.operators.messages import decode_messages, hourly_means, timed_observations, typed_observations
+from sensorflow.operators.stations import full_station_code
 from sensorflow.workspace import exists
 
 BATCH_COLUMN = "batch_id"
@@ -49,6 +51,24 @@ def hourly_stream(
     return hourly_means(watermark(rows, layout.time, delay) if delay else rows, by, layout)
 
 
+def rain_totals(messages: DataFrame, least: float = 50.0, delay: str = "48 hours", layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Stations that collect ``least`` mm of rain or more within 24 hours, windows starting every hour.
+
+    Redelivered payloads count once; their digests are kept only as long as their time can still
+    arrive. Rain never lowers a total, so in update mode an alert comes with the trigger in which
+    the total gets there, and again when more rain falls.
+    """
+    digest = F.unhex(F.sha2("value", 256))
+    rows = typed_observations(messages.withColumn("digest", digest), layout, keep=("digest",))
+    value = F.col(layout.value)
+    rain = rows.where(F.col(layout.station).isNotNull() & F.col(layout.sensor).contains(layout.precipitation_token) & (finite_or_null(value) >= 0))
+    rain = rain.select(full_station_code(F.col(layout.station)).alias(layout.station), layout.time, layout.value, "digest")
+    # Spark also drops what lies exactly on the watermark, hence the extra second.
+    once = watermark(rain, layout.time, f"{delay} 1 second").dropDuplicates(["digest", layout.time])
+    totals = once.groupBy(F.window(layout.time, "24 hours", "1 hour"), layout.station).agg(F.round(F.sum(layout.value), 2).alias("total"), F.count(layout.value).alias("readings"))
+    return totals.where(F.col("total") >= least).select(layout.station, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "total", "readings")
+
+
 @dataclass
 class StreamRun:
     """What one run of a streaming job did.

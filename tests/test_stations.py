@@ -6,6 +6,7 @@ import math
 import os
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from statistics import correlation
 
 import pytest
 
@@ -136,3 +137,80 @@ def test_registry_ties_and_missing_attributes(spark):
     raw = spark.createDataFrame([tuple(r[c] for c in READING_COLUMNS) for r in rows], ", ".join(f"{c} string" for c in READING_COLUMNS))
     time = datetime(2025, 1, 5, 14, 37)
     assert [tuple(r) for r in ops.station_registry(clean_observations(raw)).collect()] == [("1", "a", None, None, None, None, 1.0, 9.0, time, time, 0, 7)]
+
+
+def test_rainfall_map(spark, folder, clean):
+    places, totals = {s: r[5:7] for s, r in plain_registry(clean).items() if r[5] is not None}, plain_totals(clean)
+    columns = {p: [x / 4 for x in range(-720, 720) if abs(x / 4 - p[1]) < 1 or abs(p[0]) > 60 or abs(p[1]) > 178] for p in set(places.values())}
+    near = defaultdict(list)
+    for s, p in places.items():
+        for y in (x / 4 for x in range(-360, 361) if abs(x / 4 - p[0]) < 0.5):
+            for x in columns[p]:
+                if kilometres(p, (y, x)) <= 50:
+                    near[s].append((y, x, kilometres(p, (y, x))))
+    cells = defaultdict(list)
+    for (s, day), total in totals.items():
+        for y, x, km in near.get(s, ()):
+            cells[day, y, x].append((km, total))
+    want = {}
+    for key, around in cells.items():
+        own = [t for km, t in around if km < 1e-6]
+        want[key] = (sum(own) / len(own) if own else sum(t / km**2 for km, t in around) / sum(1 / km**2 for km, _ in around), len(around))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in stations.rainfall_map(spark, folder).collect()}
+    assert got.keys() == want.keys() and want
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_grid_points_at_the_poles_and_the_date_line(spark):
+    places = {"a": (0.1, 179.9), "b": (0.0, -180.0), "c": (0.0, 180.0), "d": (89.9, 10.0), "e": (-90.0, 5.0), "f": (88.0, -33.3)}
+    rows = spark.createDataFrame([(k, *v) for k, v in places.items()], "CodigoEstacion string, Latitud double, Longitud double")
+    got = [tuple(r)[:3] for r in ops.nearby_grid_points(rows).collect()]
+    want = {(k, y / 4, x / 4) for k, p in places.items() for y in range(-360, 361) if abs(y / 4 - p[0]) < 0.5 for x in range(-720, 720) if kilometres(p, (y / 4, x / 4)) <= 50}
+    assert len(got) == len(set(got)) and set(got) == want
+    total = spark.createDataFrame([(k, date(2025, 1, 5), float(i)) for i, k in enumerate("bca")], "CodigoEstacion string, date date, total double")
+    point = ops.rainfall_map(total, ops.nearby_grid_points(rows)).where("latitude = 0 and longitude = -180").collect()
+    assert [(r.rainfall, r.stations) for r in point] == [(0.5, 3)]
+
+
+def plain_response(clean):
+    rain, levels = defaultdict(list), defaultdict(list)
+    for r in clean:
+        if r.ZonaHidrografica is None or not math.isfinite(r.ValorObservado) or r.ValorObservado == -9999:
+            continue
+        at = r.FechaObservacion.replace(minute=0, second=0)
+        if "PRECIPITACI" in (r.DescripcionSensor or "") and r.ValorObservado >= 0:
+            rain[r.ZonaHidrografica, at].append(r.ValorObservado)
+        if r.CodigoSensor == "0230" and r.CodigoEstacion is not None:
+            levels[r.ZonaHidrografica, r.CodigoEstacion].append((at, r.ValorObservado))
+    river, out = defaultdict(list), {}
+    for (zone, _), found in levels.items():
+        for at, v in found:
+            river[zone, at].append(v - sum(x for _, x in found) / len(found))
+    for zone in {z for z, _ in rain} & {z for z, _ in river}:
+        for lag in range(49):
+            pairs = [(sum(v) / len(v), sum(w) / len(w)) for (z, at), v in rain.items() if z == zone and (w := river.get((zone, at + timedelta(hours=lag))))]
+            x, y = zip(*pairs) if pairs else ((), ())
+            constant = not pairs or max(x) - min(x) < 1e-9 or max(y) - min(y) < 1e-9
+            out[zone, lag] = (len(pairs), None if constant or len(pairs) < 30 else correlation(x, y))
+    return out
+
+
+def test_river_response(spark, folder, clean):
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in stations.rain_river_response(spark, folder).collect()}
+    want = plain_response(clean)
+    assert got.keys() == want.keys() and want
+    assert all(got[k] == (want[k][0], pytest.approx(want[k][1], abs=1e-6)) for k in want)
+
+
+def test_a_river_that_rises_three_hours_after_rain(spark):
+    """Made-up readings: two stations with other zero points follow the rain, a third never moves."""
+    rows, start = [], datetime(2025, 1, 1)
+    for h in range(100):
+        fell = float(h**3 % 101 % 8)
+        rows += [("Z", "r", "0240", "PRECIPITACIÓN", start + timedelta(hours=h), fell), ("Still", "r", "0240", "PRECIPITACIÓN", start + timedelta(hours=h), fell)]
+        rows += [("Z", s, "0230", "NIVEL", start + timedelta(hours=h + 3), zero + fell) for s, zero in (("a", 2.1), ("b", 250.3)) if s == "a" or h % 2]
+        rows += [("Still", "c", "0230", "NIVEL", start + timedelta(hours=h), 2.1)] * (1 + h % 3)
+    table = spark.createDataFrame(rows, "ZonaHidrografica string, CodigoEstacion string, CodigoSensor string, DescripcionSensor string, FechaObservacion timestamp, ValorObservado double")
+    got = {(r.ZonaHidrografica, r.lag_hours): r for r in ops.river_response(table).collect()}
+    assert max(range(49), key=lambda lag: got["Z", lag].correlation) == 3 and got["Z", 3].correlation > 0.98
+    assert got["Still", 0].hours == 100 and all(got["Still", lag].correlation is None for lag in range(49))

@@ -6,13 +6,13 @@ import json
 import math
 import os
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.layout import MESSAGE_SCHEMA, READING_COLUMNS
-from sensorflow.operators.messages import decode_messages, late_messages, wire_messages
+from sensorflow.operators.messages import decode_messages, late_messages, typed_observations, wire_messages
 from sensorflow.plans import batch, messages, stations, streams
 from sensorflow.sources.tables import read_message_table, read_readings
 from sensorflow.sources.topic import Transport, publish_messages, read_messages
@@ -147,3 +147,34 @@ def test_published_folder_reads_like_a_topic(spark, data_root, tmp_path):
     back = decode_messages(read_messages(spark, topic, streaming=False)).drop("partition", "offset", "ValorObservado")
     assert back.exceptAll(raw.drop("ValorObservado")).count() == 0 and back.count() == raw.count()
     assert read_messages(spark, topic, streaming=False).where(F.col("key").isNotNull()).count() == 0
+
+
+def rainy_windows(rows):
+    """(station, window start) of 24 hours with 50 mm or more, from (station, time, value)."""
+    totals = defaultdict(list)
+    for station, at, value in rows:
+        for back in range(24):
+            totals[station, hour(at) - timedelta(hours=back)].append(value)
+    return {k: (round(sum(v), 2), len(v)) for k, v in totals.items() if round(sum(v), 2) >= 50}
+
+
+def test_heavy_rain_alerts(spark, folder):
+    table = read_message_table(spark, folder).dropDuplicates(["value"])
+    rows = typed_observations(table).where("CodigoEstacion is not null and contains(DescripcionSensor, 'PRECIPITACI')").collect()
+    code = lambda c: c.zfill(10) if c.isascii() and c.isdigit() else c
+    want = rainy_windows((code(r.CodigoEstacion), r.FechaObservacion, r.ValorObservado) for r in rows if 0 <= r.ValorObservado < math.inf)
+    got = {(r.CodigoEstacion, r.window_start): (r.total, r.readings) for r in streams.heavy_rain_alerts(spark, folder).collect()}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k], abs=0.011) for k in want)
+
+
+def test_alerts_come_with_the_trigger_that_reaches_them(spark, tmp_path):
+    """Invented messages in three deliveries, with a stop after each; the second repeats a payload."""
+    rain = lambda at, value, **more: observation(at, value=value, **{"DescripcionSensor": "PRECIPITACIÓN"} | more)
+    steps = [[rain("08:00", 30.0), rain("08:10", 60.0, station="x", DescripcionSensor="NIVEL")], [rain("08:00", 30.0, arrived=1), rain("09:30", 19.99, station=12)], [rain("07:00", 0.01, arrived=2)]]
+    paths, seen = streams.StreamPaths(str(tmp_path / "sink"), str(tmp_path / "checkpoint")), []
+    for step in steps:
+        spark.createDataFrame(step, MESSAGE_SCHEMA).write.mode("append").parquet(str(tmp_path / "climate_messages.parquet"))
+        seen.append({r.window_start: (r.total, r.readings) for r in streams.heavy_rain_alerts(spark, str(tmp_path), paths).collect()})
+    assert seen[0] == seen[1] == {}
+    # Windows that hold all three readings start from 10:00 the day before to 07:00.
+    assert len(seen[2]) == 22 and set(seen[2].values()) == {(50.0, 3)}
