@@ -3,16 +3,20 @@
 Every vector keeps a list of its nearest neighbours so far. The first lists come from blocks
 of vectors that random directions order alike; then neighbours of neighbours are compared
 until lists hardly change. Lists in which every neighbour is a link are saturated: they are
-enlarged to all vectors that links reach, compared block by block. Some vectors are then
-compared with the whole table, more of them where links are rare; while too small a share of
-a vector's links to others was found on average, further random directions give new blocks,
-and the lists are doubled and refined again.
+enlarged to all saturated vectors that links reach, compared block by block. Some vectors are
+then compared with the whole table, more of them where links are rare; while too small a share
+of a vector's links to others was found on average, further random directions give new blocks,
+and the lists are doubled and refined again. Where the compared vectors have no links at all,
+their recall is unknown, and blocks are added until chance alone makes a miss unlikely.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +27,10 @@ _PAIRS = "a long, b long, sim float"
 _TABLES, _BLOCK = 4, 256
 #: Vectors audited at a time and at most, and how many with links are enough.
 _AUDITED, _MOST_AUDITED, _ENOUGH = 512, 16_384, 100
-#: Tables after which a lone pair at a cosine of 0.9 is missed with a chance of about 0.1 %.
-_SURE_TABLES = 28
+#: Turns of random axes in a sorting key, values of each, and the chance that a pair at a cosine of 0.9 agrees in one.
+_TURNS, _TURN_VALUES, _AGREE = 4, 128, 0.47
+#: Vectors of a group that are compared in full at a time.
+_GROUP = 1024
 #: More than single precision can be wrong about a cosine.
 _DOUBT = 1e-4
 
@@ -32,9 +38,9 @@ _DOUBT = 1e-4
 def _unit(batches):
     """Vectors of length one as 64-bit floats; NULL for those that can't be compared."""
     for batch in batches:
-        out = []
-        for v in batch.column(1):
-            x = np.array([np.nan if c is None else c for c in v.as_py()], np.float64) if v.is_valid else np.empty(0)
+        out, flat = [], batch.column(1).flatten().to_numpy(zero_copy_only=False)  # NULL becomes NaN
+        lengths = pc.fill_null(batch.column(1).value_lengths(), 0).to_numpy()
+        for x in np.split(flat, np.cumsum(lengths)[:-1]):
             top = np.abs(x).max() if len(x) else 0.0
             x = x / top if np.isfinite(top) and top > 0 else np.empty(0)  # very large or small numbers keep their squares finite
             out.append((x / np.sqrt((x * x).sum())).tobytes() if len(x) else None)
@@ -65,8 +71,23 @@ def _pairs(found) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float32()), strict=True)], ["a", "b", "sim"])
 
 
+def sure_tables(total: int) -> int:
+    """Tables after which a lone pair at a cosine of 0.9 is missed with a chance of about 0.1 %.
+
+    A pair meets where it agrees in so many turns that the vectors which do fit half a block. More
+    vectors need more turns, in which fewer pairs agree.
+    """
+    turns = 2
+    while turns < _TURNS and total > _TURN_VALUES**turns * _BLOCK / 2:
+        turns += 1
+    return math.ceil(math.log(0.001) / math.log(1 - _AGREE**turns))
+
+
 def _codes(first: int):
-    """The nearest of random axes, twice, as a sorting key; one row per vector and table from ``first`` on."""
+    """The nearest of random axes, in several turns, as a sorting key; one row per vector and table from ``first`` on.
+
+    However many vectors there are, those that agree in the most turns stand together.
+    """
 
     def run(batches):
         for batch in batches:
@@ -74,11 +95,11 @@ def _codes(first: int):
             code = np.zeros((_TABLES, len(ids)), np.int64)
             for at, m in _stack(values):
                 for table in range(_TABLES):
-                    for turn in range(2):
-                        axes = np.random.default_rng([first + table, turn, m.shape[1]]).standard_normal((m.shape[1], min(64, 2 * m.shape[1])))
+                    for turn in range(_TURNS):
+                        axes = np.random.default_rng([first + table, turn, m.shape[1]]).standard_normal((m.shape[1], min(_TURN_VALUES // 2, 2 * m.shape[1])))
                         seen = m @ axes
                         best = np.abs(seen).argmax(1)
-                        code[table, at] = code[table, at] * 256 + 2 * best + (seen[np.arange(len(at)), best] > 0)
+                        code[table, at] = code[table, at] * _TURN_VALUES + 2 * best + (seen[np.arange(len(at)), best] > 0)
             for table in range(_TABLES):
                 yield pa.record_batch([pa.array(code[table] + (table << 32)), pa.array(ids), pa.array(values, pa.binary())], ["code", "id", "unit"])
 
@@ -158,15 +179,31 @@ def _confirmed(nodes: DataFrame, lists: DataFrame, least: float) -> DataFrame:
     return lists.where(F.col("sim") > least + _DOUBT).select("a", "b").unionByName(again)
 
 
-def _linked(nodes: DataFrame, lists: DataFrame, least: float) -> DataFrame:
-    """(id, component, links) of vectors with links, lists enlarged to all that links reach."""
-    groups = connected_components(_confirmed(nodes, lists, least))
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / 1024).alias("halves"))
-    member = groups.join(sizes, "component").withColumn("half", F.pmod(F.xxhash64("node"), "halves"))
+def _linked(nodes: DataFrame, lists: DataFrame, least: float, k: int, block: int = _GROUP) -> DataFrame:
+    """(id, component, links) of vectors with links; saturated lists are enlarged to all that links reach.
+
+    A list of ``k`` with a neighbour that is no link holds all links of its vector, so only vectors
+    with saturated lists are compared with each other, and all vectors of groups within one block.
+    """
+    near = store(_confirmed(nodes, lists, least), "near")
+    groups = connected_components(near).join(near.groupBy(F.col("a").alias("node")).agg((F.count("*") >= k).alias("full")), "node", "left")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"), F.ceil(F.greatest(F.count_if("full"), F.lit(1)) / block).alias("halves"))
+    placed = groups.join(sizes, "component").withColumn("dense", F.coalesce("full", F.lit(False)) | (F.col("size") <= block))
+    placed = store(placed.join(nodes.select(F.col("id").alias("node"), "weight"), "node").select("node", "component", "weight", "halves", "dense"), "placed")
+
+    member = placed.where("dense").withColumn("half", F.pmod(F.xxhash64("node"), "halves"))
     member = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("halves") - 1)))
-    member = member.join(nodes, F.col("node") == F.col("id")).select("component", F.least("half", "other").alias("low"), F.greatest("half", "other").alias("high"), "half", "id", "weight", "unit")
+    member = member.drop("weight").join(nodes, F.col("node") == F.col("id")).select("component", F.least("half", "other").alias("low"), F.greatest("half", "other").alias("high"), "half", "id", "weight", "unit")
     counted = member.groupBy("component", "low", "high").applyInArrow(_count(least), "id long, links long")
-    return counted.groupBy("id").agg(F.sum("links").alias("links")).join(groups, F.col("id") == F.col("node")).drop("node")
+
+    # Listed links with a vector that no block compares count one by one, and so does such a vector itself.
+    loose = placed.where("not dense").select("node", "weight")
+    of_loose = near.join(loose.select(F.col("node").alias("a")), "a", "left_semi").unionByName(near.join(loose.select(F.col("node").alias("b")), "b", "left_semi"))
+    both_ways = of_loose.unionByName(of_loose.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    listed = both_ways.join(placed.select(F.col("node").alias("b"), "weight"), "b").select(F.col("a").alias("id"), F.col("weight").alias("links"))
+    listed = listed.unionByName(loose.select(F.col("node").alias("id"), F.col("weight").alias("links")))
+    total = counted.unionByName(listed).groupBy("id").agg(F.sum("links").alias("links"))
+    return total.join(placed.select(F.col("node").alias("id"), "component"), "id")
 
 
 def _audit(nodes: DataFrame, linked: DataFrame, least: float, asked: list) -> tuple[int, float]:
@@ -190,9 +227,11 @@ def _audit(nodes: DataFrame, linked: DataFrame, least: float, asked: list) -> tu
     return row[0], row[1] or 0.0
 
 
-def _recall(nodes: DataFrame, linked: DataFrame, least: float) -> tuple[float, bool]:
+def _recall(nodes: DataFrame, linked: DataFrame, least: float) -> tuple[float | None, bool]:
     """Mean share found of a vector's links to others, and whether enough vectors with links were seen.
 
+    The share is None where no vector seen has links to others.
+
     A vector's match with itself and its equal copies don't count, since no search can miss them.
     """
     order, seen, having, shares, left = nodes.orderBy(F.xxhash64("id"), "id").select("id", "unit"), 0, 0, 0.0, True
@@ -201,7 +240,7 @@ def _recall(nodes: DataFrame, linked: DataFrame, least: float) -> tuple[float, b
         asked = order.offset(seen).limit(wanted).collect()
         n, found = _audit(nodes, linked, least, asked) if asked else (0, 0.0)
         having, shares, seen, left = having + n, shares + found, seen + len(asked), len(asked) == wanted
-    return (shares / having if having else 1.0), having >= _ENOUGH or not left
+    return (shares / having if having else None), having >= _ENOUGH or not left
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.9, k: int = 8, recall: float = 0.99) -> DataFrame:
@@ -210,15 +249,17 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     Vectors with a cosine of ``least`` or more are linked, equal ones too; ``component`` is the
     smallest id reachable. Vectors that are NULL, empty or zero, or hold NULL or non-finite
     numbers, link with nothing, and so do vectors without an id. Vectors of different lengths
-    don't link. Rows that share an id take part one by one and get the id's largest count.
+    don't link. Rows that share an id take part one by one, each with its own links.
     Equal vectors are one node of the graph, however many there are.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
     units = store(rows.mapInArrow(_unit, "id long, unit binary"), "units")
     valid = units.where("unit is not null and id is not null")
-    nodes = store(valid.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("weight")), "nodes")
+    equal = valid.groupBy("unit").agg(F.min("id").alias("first"), F.count("*").alias("weight"))
+    named = store(equal.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    nodes = named.select("unit", "id", "weight")
     width, total = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), nodes.count()
-    lists, tables, small = None, 0, total < 2 * _BLOCK
+    lists, tables, small, sure = None, 0, total < 2 * _BLOCK, sure_tables(total)
     while True:
         coded = nodes.select("id", "unit").mapInArrow(_codes(tables), "code long, id long, unit binary")
         ordered = coded.repartitionByRange(width, "code", "id").sortWithinPartitions("code", "id").select("id", "unit")
@@ -231,11 +272,13 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
             better = store(_closest(lists.unionByName(met), k), "lists")
             changed = better.join(lists, ["a", "b"], "left_anti").count() / max(1, total * k)
             lists = better
-        linked = store(_linked(nodes, lists, least), "linked")
-        share, enough = (1.0, True) if k >= total else _recall(nodes, linked, least)
-        if share >= recall and (enough or tables >= _SURE_TABLES):
+        linked = store(_linked(nodes, lists, least, k), "linked")
+        share, enough = _recall(nodes, linked, least) if k < total else (1.0, True)
+        if (share is None or share >= recall) and (enough or tables >= sure):
             break
-        if small or tables >= _SURE_TABLES:  # new blocks no longer help
+        if small or tables >= sure:  # new blocks no longer help
             k *= 2
-    of = nodes.join(linked, "id", "left").select("unit", F.coalesce("component", "id").alias("component"), (F.coalesce("links", "weight") - 1).alias("links"))
+    found = named.join(linked, "id", "left").select("unit", "first", F.coalesce("component", "id").alias("group"), (F.coalesce("links", "weight") - 1).alias("links"))
+    smallest = found.groupBy("group").agg(F.min("first").alias("component"))
+    of = found.join(smallest, "group").select("unit", "component", "links")
     return units.withColumn("unit", F.when(F.col("id").isNotNull(), F.col("unit"))).join(of, "unit", "left").select("id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component"))
