@@ -61,6 +61,17 @@ def band_keys(items: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return out.view(np.int64)
 
 
+def set_key(items: np.ndarray, which: int) -> int:
+    """A key of the whole set; 0 for an empty one.
+
+    Shingle hashes are sums over words, so each is mixed first: their plain sum would hardly depend
+    on the order of the words.
+    """
+    mixed = (items ^ (items >> np.uint64(31))) * _MIX[which]
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX[which + 10]
+    return int(mixed.sum(dtype=np.uint64).view(np.int64))
+
+
 def _hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word)
 
@@ -73,8 +84,8 @@ def _sketch(width: int):
             for text in batch.column(1):
                 items = shingles(text.as_py(), width, words)
                 n.append(len(items))
-                one.append(int(items.sum().view(np.int64)) if len(items) else 0)
-                two.append(int(((items ^ (items >> np.uint64(31))) * _MIX[9]).sum().view(np.int64)) if len(items) else 0)
+                one.append(set_key(items, 8))
+                two.append(set_key(items, 9))
                 keys.append(band_keys(items, *WIDE).tobytes() if len(items) else None)
             yield pa.record_batch([ids, batch.column(2), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(keys, pa.binary())], ["id", "key", "n_shingles", "h1", "h2", "bands"])
 
