@@ -35,8 +35,8 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return it read back (lineage cut)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet at ``path``, a new folder, and return it read back (lineage cut)."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -34,7 +34,7 @@ def clean_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the export files, read them as CSV, clean them and write the clean table."""
     clean = clean_observations(export_rows(spark, folder), L)
     path = new_run_dir(spark, "clean-csv")
-    clean.write.mode("overwrite").parquet(path)
+    clean.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -42,8 +42,8 @@ MERGE_PARTITIONS = ("year", "month")
 
 
 def write_clean_table(clean: DataFrame, table: str) -> None:
-    """Write a clean table partitioned by year and month, the layout merges expect."""
-    clean.write.mode("overwrite").partitionBy(*MERGE_PARTITIONS).parquet(table)
+    """Write a new clean table partitioned by year and month, the layout merges expect."""
+    clean.write.partitionBy(*MERGE_PARTITIONS).parquet(table)
 
 
 def read_clean_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:

@@ -48,16 +48,17 @@ def run_reports(
 ) -> dict[str, str]:
     """Clean ``raw`` once, write the clean table and every report under ``output``.
 
-    Returns the path of each written table.
+    Returns the path of each written table. Tables of an earlier run are never replaced: the run
+    fails if ``output`` holds any.
     """
     clean_path = f"{output}/clean"
-    cleaning.clean_observations(raw, layout).write.mode("overwrite").parquet(clean_path)
+    cleaning.clean_observations(raw, layout).write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     paths = {name: f"{output}/{name}" for name in REPORT_NAMES}
     built = build_reports(raw, clean, layout)
 
     def write(name: str) -> None:
-        built[name].write.mode("overwrite").parquet(paths[name])
+        built[name].write.parquet(paths[name])
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         list(pool.map(write, REPORT_NAMES))

@@ -102,8 +102,7 @@ def rebuild_files(lines: DataFrame, folder: str) -> str:
         .repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
         .drop("line_no")
-        .write.mode("overwrite")
-        .partitionBy("file_name")
+        .write.partitionBy("file_name")
         .option("lineSep", "\n")
         .text(folder)
     )

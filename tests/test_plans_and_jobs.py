@@ -8,15 +8,17 @@ import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.layout import DEFAULT_LAYOUT
 from sensorflow.operators import outliers, reports
 from sensorflow.operators.messages import late_messages, precipitation_observations
 from sensorflow.plans import batch, exports, publish, streams, weather_run
-from sensorflow.sources.tables import read_message_table
+from sensorflow.sources.tables import read_message_table, read_readings
 from sensorflow.sources.topic import Transport, read_messages
 from sensorflow.streaming import ingest
+from tests.compare import same_rows
 
 
 def _plan(df) -> str:
@@ -52,6 +54,19 @@ def test_report_run_equals_standalone_reports(spark, sf0001):
     assert [tuple(r) for r in summary] == [tuple(r) for r in batch.cleaning_summary(spark, sf0001).collect()]
 
 
+def test_written_reports_equal_the_single_jobs(spark, sf0001, tmp_path):
+    raw, output = read_readings(spark, sf0001), str(tmp_path / "reports")
+    paths = weather_run.run_reports(spark, raw, output)
+    assert paths.keys() == {*weather_run.REPORT_NAMES, "clean"}
+    for name in weather_run.REPORT_NAMES:
+        written, single = spark.read.parquet(paths[name]), getattr(batch, name)(spark, sf0001)
+        assert written.columns == single.columns
+        same, difference = same_rows(written.collect(), single.collect())
+        assert same and written.count(), f"{name}: {difference}"
+    with pytest.raises(Exception, match="(?i)already exists"):
+        weather_run.run_reports(spark, raw, output)
+
+
 def test_merge_adds_nothing_twice(spark, sf0001):
     merged = exports.incremental_clean_merge(spark, sf0001)
     assert merged.count() == merged.distinct().count()
