@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash.
 
 Each document is the set of its word shingles. Universal hash functions give a signature
-whose bands serve as bucket keys; documents that share a bucket are candidates, and every
-link is confirmed on the full sets. Documents with equal sets are one class from the start,
+whose bands serve as bucket keys; documents that share a bucket are candidates. Candidates whose
+signatures agree in too few places are dropped, and every link is confirmed on the full sets. Documents with equal sets are one class from the start,
 so that thousands of copies cost as much as one. Candidates are compared with one centre
 per bucket first, which settles most of them. Buckets that still hold several groups, such as
 those of a passage that many documents quote, go through finer bands; what these connect is
@@ -47,13 +47,30 @@ def shingles(text: str | None, width: int, words: dict) -> np.ndarray:
     return np.unique(out)
 
 
-def band_keys(items: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One key per band from the smallest value of every universal hash function."""
+def minima(items: np.ndarray, functions: int) -> np.ndarray:
+    """The smallest value of each universal hash function over a set."""
     low = (items ^ (items >> np.uint64(32))).astype(np.uint32)
-    mul, add = _MUL[: bands * rows], _ADD[: bands * rows]
+    mul, add = _MUL[:functions], _ADD[:functions]
     least, step = np.full(len(mul), 2**32 - 1, np.uint32), 131_072 // len(mul)
     for i in range(0, len(low), step):
         np.minimum(least, (low[i : i + step] * mul + add).min(1), out=least)
+    return least
+
+
+def signature(items: np.ndarray) -> bytes:
+    """The last byte of each minimum of the first search, by which candidates are verified."""
+    return minima(items, WIDE[0] * WIDE[1]).astype(np.uint8).tobytes()
+
+
+def least_agreement(percent: int) -> int:
+    """Places in which the signatures of a link agree, but for a chance of about one in a billion."""
+    places, share = WIDE[0] * WIDE[1], percent / 100
+    return int(places * share - 7 * (places * share * (1 - share)) ** 0.5)
+
+
+def band_keys(items: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One key per band of minima."""
+    least = minima(items, bands * rows)
     out = _BAND[:bands].copy()
     for column in least.reshape(bands, rows).astype(np.uint64).T:
         out = (out ^ column) * _MIX[0]
@@ -106,13 +123,20 @@ def _fine_buckets(batches):
             yield pa.record_batch([pa.array(np.concatenate(keys)), pa.array(np.repeat(part.column(0).to_numpy(), FINE[0]))], ["bucket", "id"])
 
 
-def joining_links(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links of the sets at the places ``asked`` to any of the sets, as few as connect the same."""
+def joining_links(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray, asked: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links of the sets at the places ``asked`` to any of the sets, as few as connect the same.
+
+    A set is compared only if its signature agrees with one of another group so far.
+    """
+    enough = least_agreement(percent)
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     items = np.concatenate(sets)
     order = np.argsort(items, kind="stable")
     items, owner, group, out = items[order], np.repeat(np.arange(len(sets)), sizes)[order], np.arange(len(sets)), []
     for x in asked:
+        others = signatures[group != group[x]]
+        if not len(others) or (others == signatures[x]).sum(1).max() < enough:
+            continue
         start, end = np.searchsorted(items, sets[x], "left"), np.searchsorted(items, sets[x], "right")
         n = end - start
         both = np.bincount(owner[np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sets))
@@ -128,7 +152,8 @@ def _compare(percent: int):
     def run(table: pa.Table) -> pa.Table:
         low = table.column("low")[0].as_py()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("items")]
-        links = joining_links(table.column("id").to_numpy(), sets, np.flatnonzero(table.column("part").to_numpy() == low), percent)
+        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(sets), -1)
+        links = joining_links(table.column("id").to_numpy(), sets, signatures, np.flatnonzero(table.column("part").to_numpy() == low), percent)
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
     return run
@@ -138,7 +163,17 @@ def _sets(width: int):
     def run(batches):
         words = Memo(_hash)
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array([shingles(t.as_py(), width, words).tobytes() for t in batch.column(1)], pa.binary())], ["id", "items"])
+            found = [shingles(t.as_py(), width, words) for t in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array([x.tobytes() for x in found], pa.binary()), pa.array(map(signature, found), pa.binary())], ["id", "items", "signature"])
+
+    return run
+
+
+def _verify(percent: int):
+    def run(batches):
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, WIDE[0] * WIDE[1]) for i in (2, 3))
+            yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array((x == y).sum(1) >= least_agreement(percent)))
 
     return run
 
@@ -178,18 +213,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = shared.select("id").distinct()
     texts = rows.select("id", "text").join(same.select(F.col("first").alias("id")).join(wanted, "id"), "id")
     # Rows that share an id may differ in text: the id then stands for the union of their links.
-    sets = store(texts.mapInArrow(_sets(width), "id long, items binary"), "sets")
+    sets = store(texts.mapInArrow(_sets(width), "id long, items binary, signature binary"), "sets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        a = sets.select(F.col("id").alias("a"), F.col("items").alias("x"))
-        b = sets.select(F.col("id").alias("b"), F.col("items").alias("y"))
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(_confirm(percent), "a long, b long")
+    def checked(pairs: DataFrame, what: str, check) -> DataFrame:
+        a, b = (sets.select(F.col("id").alias(end), F.col(what).alias(value)) for end, value in (("a", "x"), ("b", "y")))
+        return pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(check(percent), "a long, b long")
 
     def grouped(links: DataFrame) -> DataFrame:
         found = connected_components(links)
         return store(shared.select("bucket", "id", "centre").join(found, F.col("id") == F.col("node"), "left").select("bucket", "id", "centre", F.coalesce("component", "id").alias("component")), "grouped")
 
-    links = store(confirmed(shared.where("id <> centre").groupBy(F.col("id").alias("a")).agg(F.min("centre").alias("b"))), "confirmed")
+    candidates = shared.where("id <> centre").groupBy(F.col("id").alias("a")).agg(F.min("centre").alias("b"))
+    verified = store(checked(candidates, "signature", _verify).distinct(), "verified")
+    links = store(checked(verified, "items", _confirm), "confirmed")
     now = grouped(links)
     mixed = now.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("bucket")
     unsettled = store(now.join(mixed, "bucket").select("id").distinct().join(sets, "id"), "unsettled")
@@ -199,7 +235,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = family.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
     member = family.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
     member = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    member = member.join(unsettled, F.col("node") == F.col("id")).select("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "items")
+    member = member.join(unsettled, F.col("node") == F.col("id")).select("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "items", "signature")
     links = links.unionByName(member.groupBy("component", "low", "high").applyInArrow(_compare(percent), "a long, b long"))
     doubles = sketch.where("n_shingles > 0 and id is not null").join(same.select("n_shingles", "h1", "h2", "first"), ["n_shingles", "h1", "h2"])
     if sketch.where("id is not null").groupBy("id").count().where("count > 1").limit(1).count():
