@@ -3,6 +3,9 @@
 The probability that a text's grade is k or more is the logistic function of one score minus
 the k-th threshold. All thresholds share the score, a sum of weights over the text's distinct
 words and stems; they are ordered. The expected severity is the sum of these probabilities.
+
+Labels that only tell toxic texts from clean ones are graded by :func:`grade`. Severity then says how
+much toxic wording a text holds, not how much harm a reader would see in it.
 """
 
 from __future__ import annotations
@@ -57,16 +60,32 @@ def informative_words(texts: list[str], toxic: np.ndarray, least_z: float = 5.0,
     return sorted({w for t in texts for w in words_of(t) if xxh3_64_intdigest(w) in kept}) if kept else []
 
 
-def presence(texts: list[str], words: list[bytes]) -> np.ndarray:
-    """A row of zeros and ones for each text: which of the words it holds."""
+@dataclass
+class Presence:
+    """Which words each text holds, as a sparse matrix of ones: ``text`` and ``word`` are their places."""
+
+    text: np.ndarray
+    word: np.ndarray
+    texts: int
+    words: int
+
+    def by_text(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the weights of each text's words."""
+        return np.bincount(self.text, weights[self.word], self.texts)
+
+    def by_word(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the weights of the texts that hold each word."""
+        return np.bincount(self.word, weights[self.text], self.words)
+
+
+def presence(texts: list[str], words: list[bytes]) -> Presence:
+    """Find the words in the texts."""
     place = {w: i for i, w in enumerate(words)}
-    x = np.zeros((len(texts), len(words)))
-    for i, text in enumerate(texts):
-        x[i, [place[w] for w in place.keys() & words_of(text)]] = 1
-    return x
+    held = [np.array(sorted(place[w] for w in place.keys() & words_of(t)), np.int64) for t in texts]
+    return Presence(np.repeat(np.arange(len(texts)), [len(h) for h in held]), np.concatenate([*held, np.empty(0, np.int64)]), len(texts), len(words))
 
 
-def fit(x: np.ndarray, words: list[bytes], grades: np.ndarray, steps: int = 600, decay: float = 2e-4) -> SeverityModel:
+def fit(x: Presence, words: list[bytes], grades: np.ndarray, steps: int = 600, decay: float = 2e-4) -> SeverityModel:
     """Fit shared weights and ordered thresholds by gradient descent on the log-likelihood."""
     levels = max(1, int(grades.max(initial=0)))
     above = (grades[:, None] >= np.arange(1, levels + 1)).astype(float)
@@ -76,31 +95,32 @@ def fit(x: np.ndarray, words: list[bytes], grades: np.ndarray, steps: int = 600,
     for t in range(1, steps + 1):
         gaps = np.exp(np.clip(p[len(words) + 1 :], -10, 10))
         limits = p[len(words)] + np.concatenate([[0.0], np.cumsum(gaps)])
-        over = np.column_stack([np.ones(len(x)), _logistic((x @ p[: len(words)])[:, None] - limits), np.zeros(len(x))])
-        rows = np.arange(len(x))
+        over = np.column_stack([np.ones(x.texts), _logistic(x.by_text(p[: len(words)])[:, None] - limits), np.zeros(x.texts)])
+        rows = np.arange(x.texts)
         hit = np.maximum(over[rows, grades] - over[rows, grades + 1], 1e-9)
         slope = over * (1 - over)
-        by_limit = np.zeros((len(x), levels + 2))
+        by_limit = np.zeros((x.texts, levels + 2))
         by_limit[rows, grades] += slope[rows, grades] / hit
         by_limit[rows, grades + 1] -= slope[rows, grades + 1] / hit
-        by_limit = by_limit[:, 1:-1] / max(1, len(x))
+        by_limit = by_limit[:, 1:-1] / max(1, x.texts)
         down = by_limit.sum(0)  # the log-likelihood falls by this much as a threshold rises
         tail = np.cumsum(down[::-1])[::-1]
-        grad = np.concatenate([-x.T @ by_limit.sum(1) + decay * p[: len(words)], [tail[0]], tail[1:] * gaps])
+        grad = np.concatenate([decay * p[: len(words)] - x.by_word(by_limit.sum(1)), [tail[0]], tail[1:] * gaps])
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
         p = p - 0.05 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
     gaps = np.exp(np.clip(p[len(words) + 1 :], -10, 10))
     return SeverityModel(dict(zip(words, p[: len(words)].tolist(), strict=True)), p[len(words)] + np.concatenate([[0.0], np.cumsum(gaps)]))
 
 
-def grade(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def grade(x: Presence, toxic: np.ndarray) -> np.ndarray:
     """Severity grades for texts labelled only toxic or clean: clean ones are 0.
 
     Toxic texts are 1 with at most one of the words that set toxic texts apart, 2 with up to
     three, and 3 with more.
     """
-    typical = x[toxic].mean(0) > x[~toxic].mean(0) if toxic.any() and not toxic.all() else np.zeros(x.shape[1], bool)
-    n = x[:, typical].sum(1)
+    shares = [x.by_word(side.astype(float)) / max(1, side.sum()) for side in (toxic, ~toxic)]
+    typical = (shares[0] > shares[1]) & (toxic.any() and not toxic.all())
+    n = x.by_text(typical.astype(float))
     return np.where(toxic, 1 + (n > 1) + (n > 3), 0)
 
 
