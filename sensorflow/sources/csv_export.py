@@ -92,13 +92,15 @@ def csv_file_checks(lines: DataFrame) -> DataFrame:
 def rebuild_files(lines: DataFrame, folder: str) -> str:
     """Write the data lines of each export file, in order, under ``folder/file_name=...``.
 
-    Blank lines and lines equal to the file's header are left out, so the folder reads as
+    Empty lines and lines equal to the file's header are left out, so the folder reads as
     headerless CSV. A file whose first line is missing keeps all its lines.
     """
     text = _with_headers(lines)
     data = text.filter((F.col("text") != "") & ~F.col("text").eqNullSafe(F.col("header")))
+    # The CSV reader skips lines of white space unless they are quoted.
+    value = F.when(F.col("text").rlike(r"^[\x00-\x20]+\z"), F.concat(F.lit('"'), "text", F.lit('"'))).otherwise(F.col("text"))
     (
-        data.select("file_name", "line_no", F.col("text").alias("value"))
+        data.select("file_name", "line_no", value.alias("value"))
         .repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
         .drop("line_no")

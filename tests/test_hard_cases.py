@@ -56,3 +56,12 @@ def test_a_restart_counts_what_was_on_time(spark, sf001):
     again = {tuple(r)[:3]: r["readings"] for r in streams.hourly_precipitation_restart(spark, sf001).collect()}
     assert again.keys() <= full.keys() and all(n <= full[k] for k, n in again.items())
     assert sum(again.values()) > 0.95 * sum(full.values())
+
+
+def test_csv_lines_of_blanks_are_rows_where_the_checks_count_them(spark):
+    header = csv_export.EXPORT_HEADER
+    texts = [header, "  ", "", "\t", "a,b", " \r", header, ' "x', " ,"]
+    lines = spark.createDataFrame([("f.csv", i + 1, t) for i, t in enumerate(texts)], "file_name string, line_no long, line string")
+    rows = [tuple(r)[:2] for r in csv_export.read_csv_export(spark, lines).collect()]
+    assert sorted(rows, key=str) == sorted([("  ", None), ("\t", None), ("a", "b"), (" ", None), (' "x', None), (" ", None)], key=str)
+    assert csv_export.csv_file_checks(lines).first().data_lines == len(rows)
