@@ -12,6 +12,7 @@ import os
 import string
 from collections import defaultdict
 from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _POOL = 2048
-_MOST_WORDS = 800_000
+_MOST_WORDS = 250_000
 PIECES = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -34,49 +35,63 @@ class Encoder:
         self.tokenizer, self.end = Tokenizer.from_file(tokenizer_file), np.array([end], "<u4").tobytes()
         self.words: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
+        self.met = np.zeros(8 * _MOST_WORDS, bool)  # by hash, which words were met before
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
         self.last[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
 
-    def _each(self, words: list[str]) -> None:
+    def _each(self, words: list[str]) -> dict[str, bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.words.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+        return dict(zip(words, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: list[str]) -> dict[str, bytes]:
         """Encode new words: those of letters only many at a time, cut at the ids that end a word.
 
         The tokenizer puts letters in lower case, and always cuts marks off the letters before them.
         It groups marks with what a letter such as İ leaves behind, so letters have to stay letters.
         """
-        heads = {w: w.rstrip(string.punctuation) for w in new}
+        low_ones = [w for w in new if w.isascii() and w.isalpha() and w.islower()]
+        rest = set(new).difference(low_ones)
+        heads = {w: w.rstrip(string.punctuation) for w in rest}
         letters = {w: low for w, head in heads.items() if (low := head.replace("Σ", "σ").lower()).isalpha()}
-        plain = sorted(set(letters.values()).difference(self.words))
+        plain = list(set(letters.values()).difference(self.words).union(low_ones))
         tails = {w[len(heads[w]) :] for w in letters}
-        self._each(list(tails.union(new.difference(letters)).difference(self.words)))
-        parts = [plain[i : i + 1000] for i in range(0, len(plain), 1000)]
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False), strict=True):
-            ids = np.array(found.ids, "<u4")
-            ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
-            if len(ends) == len(part):
-                raw = ids.tobytes()
-                self.words.update(zip(part, (raw[i:j] for i, j in zip([0, *ends], ends, strict=False)), strict=True))
-            else:
-                self._each(part)
-        self.words.update({w: self.words[low] + self.words[w[len(heads[w]) :]] for w, low in letters.items()})
+        found = self._each(list(tails.union(rest.difference(letters))))
+        for i in range(0, len(plain), 10_000):
+            parts = [plain[j : j + 1000] for j in range(i, min(i + 10_000, len(plain)), 1000)]
+            for part, encoded in zip(parts, self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False), strict=True):
+                ids = np.array(encoded.ids, "<u4")
+                ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+                if len(ends) == len(part):
+                    raw = ids.tobytes()
+                    found.update(zip(part, (raw[i:j] for i, j in zip([0, *ends], ends, strict=False)), strict=True))
+                else:
+                    found.update(self._each(part))
+        found.update({w: (found[low] if low in found else self.words[low]) + found[w[len(heads[w]) :]] for w, low in letters.items()})
+        return found
+
+    def _keep(self, found: dict[str, bytes]) -> None:
+        """Keep the words that were met before: most new words never come again."""
+        at = np.fromiter(map(hash, found), np.int64, len(found)) % len(self.met)
+        self.words.update(compress(found.items(), self.met[at]))
+        self.met[at] = True
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text; the tokenizer drops white space and never joins across it, so words stand alone."""
         if len(self.words) > _MOST_WORDS:  # words still in use come back from the old ones
             self.words, self.old = {}, self.words
+            self.met[:] = False
         split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
         found = split.flatten().dictionary_encode()
-        words = found.dictionary.to_pylist()
-        new = set(words).difference(self.words)
-        back = {w: self.old[w] for w in new if w in self.old}
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        raw = list(map(self.words.get, words))
+        missing = [i for i, ids in enumerate(raw) if ids is None]
+        back = {w: self.old[w] for i in missing if (w := words[i]) in self.old}
         self.words.update(back)
-        if new := new.difference(back):
-            self._learn(new)
-        raw = list(map(self.words.__getitem__, words))
+        learnt = self._learn([w for i in missing if (w := words[i]) not in back])
+        for i in missing:
+            raw[i] = back[w] if (w := words[i]) in back else learnt[w]
+        self._keep(learnt)
         sizes = np.fromiter(map(len, raw), np.int64, len(raw)) // 4
         at, ids = found.indices.to_numpy(), np.frombuffer(b"".join(raw), "<u4")
         n = sizes[at]

@@ -23,3 +23,12 @@ def test_ids_equal_the_tokenizers(monkeypatch):
         assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(part, pa.string()))] == want
     assert encoder.old
     assert encoder.encode(pa.array(["no", None, "", "a b"]).slice(1)) == encoder.encode(pa.array(["", "", "a b"]))
+
+
+def test_words_that_never_come_again_are_not_kept():
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    for i in range(0, 100_000, 10_000):
+        encoder.encode(pa.array([f"often {name(j)} seen" for j in range(i, i + 10_000)]))
+    assert {"often", "seen"} <= encoder.words.keys()
+    assert len(encoder.words) < 10_000
