@@ -8,25 +8,22 @@ from pyspark.sql import functions as F
 from sensorflow.llm.common import store
 
 
-def _star(edges: DataFrame, both_ways: bool, most: int) -> DataFrame:
+def _star(edges: DataFrame, both_ways: bool) -> DataFrame:
     """Tie each node's neighbours to the smallest node around it.
 
-    The large star ties the neighbours above the node, the small star those below it. Links of a
-    node with more than ``most`` stay in the tasks that read them and are not gathered by node.
+    The large star ties the neighbours above the node, the small star those below it. Minima are
+    found inside the tasks first, and Spark's adaptive join splits a node with very many links. The
+    links are read twice only, which keeps plans small on the driver.
     """
-    directed = edges.where("a <> b")
+    directed = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     if both_ways:
-        directed = directed.unionByName(directed.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+        directed = directed.select(F.explode(ends).alias("link")).select("link.*")
+    tied = directed.join(directed.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "a")
+    if both_ways:
+        out = tied.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:
-        directed = directed.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    centre = directed.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("*").alias("n"))
-    hubs = F.broadcast(centre.where(F.col("n") > most).select("a", "m"))
-    others = directed.join(hubs, "a", "left_anti").join(centre.select("a", "m"), "a")
-    tied = directed.join(hubs, "a").unionByName(others)
-    moved = tied.where("b > a") if both_ways else tied
-    out = moved.select(F.col("b").alias("a"), F.col("m").alias("b"))
-    if not both_ways:
-        out = out.unionByName(centre.select("a", F.col("m").alias("b")))
+        out = tied.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
     return out.where("a <> b").distinct()
 
 
@@ -38,10 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the shared folder, so the plan stays short however many steps are needed.
     """
     now = store(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    # At most 20,000 nodes can have more links than this, so their centres are small enough to broadcast.
-    most, mark = max(1_000, now.count() // 10_000), None
+    mark = None
     while True:
-        now = store(_star(_star(now, True, most), False, most), "links")
+        now = store(_star(_star(now, True), False), "links")
         row = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if tuple(row) == mark:
             break

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from sensorflow.llm.components import connected_components
+from sensorflow.llm.components import _star, connected_components
 from sensorflow.llm.minhash import least_agreement, signature
 
 
@@ -19,6 +19,14 @@ def test_hubs_and_chains(spark):
     assert connected_components(links.limit(0)).count() == 0
 
 
+def test_steps_have_short_plans(spark):
+    """Each step reads its links a few times only, so that its plan stays small on the driver."""
+    links = spark.range(100).selectExpr("id as a", "id + 1 as b")
+    for both_ways in (True, False):
+        plan = _star(links, both_ways)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Range (") == 2
+
+
 @pytest.mark.parametrize("size", [10, 100, 5000])
 def test_signatures_of_links_agree(size):
     rng = np.random.default_rng(size)
