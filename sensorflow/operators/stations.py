@@ -87,35 +87,47 @@ def distance_km(lat: Column, lon: Column, lat2: Column, lon2: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
-def nearby_stations(registry: DataFrame, km: float = 50.0, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+def nearby_stations(registry: DataFrame, km: float = 50.0, layout: Layout = DEFAULT_LAYOUT, totals: DataFrame | None = None) -> DataFrame:
     """(station, neighbour): all ordered pairs of stations at most ``km`` apart on the globe.
 
     Positions become points on a unit sphere inside cubes as wide as the distance, so a station
     meets only those of its own and the adjoining cubes, also at the poles and the date line.
+
+    With ``totals`` a pair comes once for each date on which both stations have a total, with both
+    totals and the first station's cube: (station, neighbour, date, total, other, x, y, z). Each total
+    is sent to the cubes around its station, so the pairs, which are many more, are never shuffled.
     """
     lat, lon = F.radians(layout.latitude), F.radians(layout.longitude)
     width = km / EARTH_RADIUS_KM
     cell = lambda x: F.floor(x / width).cast("int")
+    cube = ["x", "y", "z"]
     placed = registry.where(F.col(layout.latitude).isNotNull() & F.col(layout.station).isNotNull()).select(
         F.col(layout.station).alias("station"), lat.alias("lat"), lon.alias("lon"),
         cell(F.cos(lat) * F.cos(lon)).alias("x"), cell(F.cos(lat) * F.sin(lon)).alias("y"), cell(F.sin(lat)).alias("z"),
     )
     around = placed
-    for c in ("x", "y", "z"):
+    for c in cube:
         around = around.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)))
     around = around.withColumnsRenamed({"station": "neighbour", "lat": "lat2", "lon": "lon2"})
-    near = distance_km(*map(F.col, ("lat", "lon", "lat2", "lon2"))) <= km
-    return placed.join(around, ["x", "y", "z"]).where((F.col("station") != F.col("neighbour")) & near).select("station", "neighbour")
+    near = (F.col("station") != F.col("neighbour")) & (distance_km(*map(F.col, ("lat", "lon", "lat2", "lon2"))) <= km)
+    if totals is None:
+        return placed.join(around, cube).where(near).select("station", "neighbour")
+    daily = lambda station, total: totals.select(F.col(layout.station).alias(station), "date", F.col("total").alias(total))
+    around = around.join(placed.select(*cube).distinct(), cube, "left_semi").join(daily("neighbour", "other"), "neighbour")
+    pairs = placed.join(daily("station", "total"), "station").join(around.hint("merge"), ["date", *cube])
+    return pairs.where(near).select("station", "neighbour", "date", "total", "other", *cube)
+
 
+def neighbour_rainfall(pairs: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Each station's daily total beside the number, mean, least and greatest of its neighbours' totals.
 
-def neighbour_rainfall(totals: DataFrame, pairs: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Each station's daily total beside the number, mean, least and greatest of its neighbours' totals."""
-    own = totals.withColumnRenamed(layout.station, "station")
-    others = totals.select(F.col(layout.station).alias("neighbour"), "date", F.col("total").alias("other"))
-    return own.join(pairs, "station").join(others, ["neighbour", "date"]).groupBy(F.col("station").alias(layout.station), "date").agg(
+    ``pairs`` are those of :func:`nearby_stations` with totals. They are grouped where they were
+    joined, by date and cube; a station lies in one cube.
+    """
+    return pairs.groupBy("date", "x", "y", "z", F.col("station").alias(layout.station)).agg(
         F.first("total").alias("total"), F.count(F.lit(1)).alias("neighbours"), F.avg("other").alias("neighbour_mean"),
         F.min("other").alias("neighbour_min"), F.max("other").alias("neighbour_max"),
-    )
+    ).select(layout.station, "date", "total", "neighbours", "neighbour_mean", "neighbour_min", "neighbour_max")
 
 
 def nearby_grid_points(registry: DataFrame, km: float = 50.0, per_degree: int = 4, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:

@@ -22,7 +22,7 @@ def neighbour_rainfall_check(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rainfall of each station beside that of the stations within 50 km, to expose faulty gauges."""
     clean = stored_clean_table(spark, folder)
     totals = write_table(stations.daily_rainfall(clean), new_run_dir(spark, "daily-rainfall"))
-    return stations.neighbour_rainfall(totals, stations.nearby_stations(stations.station_registry(clean)))
+    return stations.neighbour_rainfall(stations.nearby_stations(stations.station_registry(clean), totals=totals))
 
 
 def rainfall_map(spark: SparkSession, folder: str) -> DataFrame:

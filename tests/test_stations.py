@@ -214,3 +214,13 @@ def test_a_river_that_rises_three_hours_after_rain(spark):
     got = {(r.ZonaHidrografica, r.lag_hours): r for r in ops.river_response(table).collect()}
     assert max(range(49), key=lambda lag: got["Z", lag].correlation) == 3 and got["Z", 3].correlation > 0.98
     assert got["Still", 0].hours == 100 and all(got["Still", lag].correlation is None for lag in range(49))
+
+
+def test_neighbours_totals_are_never_shuffled(spark):
+    """Pairs of stations are many more than stations, so they are summed up where they are joined."""
+    registry = spark.createDataFrame([("a", 4.0, -75.0), ("b", 4.1, -75.0), ("c", 9.0, -75.0)], "CodigoEstacion string, Latitud double, Longitud double")
+    totals = spark.createDataFrame([("a", 1, 5.0), ("b", 1, 7.0), ("c", 1, 9.0), ("a", 2, 1.0)], "CodigoEstacion string, date int, total double")
+    found = ops.neighbour_rainfall(ops.nearby_stations(registry, totals=totals))
+    assert {tuple(r) for r in found.collect()} == {("a", 1, 5.0, 1, 7.0, 7.0, 7.0), ("b", 1, 7.0, 1, 5.0, 5.0, 5.0)}
+    plan = ops.neighbour_rainfall(ops.nearby_stations(registry, totals=totals))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Exchange" not in plan[: plan.index("SortMergeJoin")]
