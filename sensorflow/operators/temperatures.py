@@ -32,23 +32,32 @@ def learn_temperatures(hours: DataFrame, first: date, last: date, prior_hours: i
     hours of history is drawn to the median of all stations, which counts like ``prior_hours`` hours.
 
     Hours are first counted by station, hour of the day and tenth of a degree. All dates before
-    ``first`` share these counts, so their number doesn't matter to the medians that follow.
+    ``first`` share these counts, and each date's medians come from the same rows: a count that is not
+    earlier than the date has no weight. So the rows are not repeated for every date.
     """
-    own = ["date", layout.station]
+    dates = [first + timedelta(days=i) for i in range((last - first).days + 1)]
     day = F.greatest(F.to_date("hour_start"), F.lit(first - timedelta(days=1)))
     counted = hours.where(F.to_date("hour_start") < F.lit(last)).groupBy(
         layout.station, day.alias("day"), F.hour("hour_start").alias("hour"), F.round("actual", 1).alias("value")
     ).agg(F.count(F.lit(1)).alias("n"))
-    known = counted.withColumn("date", F.explode(F.sequence(F.date_add("day", 1), F.lit(last)))).drop("day")
-    median = lambda value: F.percentile(value, F.lit(0.5), F.col("n"))
-    everywhere = known.groupBy("date").agg(median("value").alias("general"))
-    stations = known.groupBy(*own).agg(median("value").alias("usual"), F.sum("n").alias("hours"))
-    by_hour = known.join(stations, own).withColumn("above", F.round(F.col("value") - F.col("usual"), 1)).groupBy("date", "hour").agg(median("above").alias("above"))
+    earlier = lambda d: F.when(F.col("day") < F.lit(d), F.col("n")).otherwise(F.lit(0))
+    median = lambda value, d: F.percentile(value, F.lit(0.5), earlier(d))
+
+    def by_date(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.select(*keys, F.inline(F.array(*(F.struct(F.lit(d).alias("date"), f"d{i}.*") for i, d in enumerate(dates)))))
+
+    general = [F.struct(median("value", d).alias("general")).alias(f"d{i}") for i, d in enumerate(dates)]
+    everywhere = by_date(counted.agg(*general)).where("general is not null")
+    usual = [F.struct(median("value", d).alias("usual"), F.sum(earlier(d)).alias("hours")).alias(f"d{i}") for i, d in enumerate(dates)]
+    wide = counted.groupBy(layout.station).agg(*usual)
+    stations = by_date(wide, layout.station).where("usual is not null")
+    above = [F.struct(median(F.round(F.col("value") - F.col(f"d{i}.usual"), 1), d).alias("above")).alias(f"d{i}") for i, d in enumerate(dates)]
+    by_hour = by_date(counted.join(wide, layout.station).groupBy("hour").agg(*above), "hour")
     drawn = (F.col("usual") * F.col("hours") + F.col("general") * prior_hours) / (F.col("hours") + prior_hours)
-    levels = stations.join(everywhere, "date").select(*own, drawn.alias("level"))
+    levels = stations.join(everywhere, "date").select("date", layout.station, drawn.alias("level"))
     levels = levels.unionByName(everywhere.select("date", F.lit(None).cast("string").alias(layout.station), F.col("general").alias("level")))
     times = levels.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    return times.join(by_hour, ["date", "hour"], "left").select(*own, "hour", (F.col("level") + F.coalesce("above", F.lit(0.0))).alias("forecast"))
+    return times.join(by_hour, ["date", "hour"], "left").select("date", layout.station, "hour", (F.col("level") + F.coalesce("above", F.lit(0.0))).alias("forecast"))
 
 
 def with_forecast(hours: DataFrame, model: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:

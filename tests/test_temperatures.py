@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from itertools import takewhile
 from statistics import mean, median
 
 import pytest
@@ -75,3 +76,15 @@ def test_no_temperatures(spark):
     hours = spark.createDataFrame([], HOURS)
     day = datetime(2025, 3, 1).date()
     assert temperatures.learn_temperatures(hours, day, day).count() == 0
+
+
+def test_history_is_not_repeated_for_each_date(spark):
+    """The medians of all dates read the same rows."""
+    hours = spark.range(9).selectExpr("string(id) as CodigoEstacion", "timestamp_seconds(id) as hour_start", "double(id) as actual")
+    plan = temperatures.learn_temperatures(hours, date(2025, 1, 1), date(2025, 1, 8))._jdf.queryExecution().optimizedPlan().toString()
+    lines = [(len(x) - len(x.lstrip(" :+-")), x) for x in plan.split("\n") if x]
+    medians = [i for i, (_, x) in enumerate(lines) if "Aggregate" in x and "percentile(" in x]
+    assert medians
+    for i in medians:
+        below = takewhile(lambda line: line[0] > lines[i][0], lines[i + 1 :])
+        assert not any("Generate" in x for _, x in below)
