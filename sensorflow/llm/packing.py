@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import string
+import sys
+import unicodedata
 from collections import defaultdict
 from functools import cache
 from itertools import compress
@@ -40,70 +42,103 @@ class Encoder:
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
         self.last[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
 
-    def _each(self, words: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return dict(zip(words, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+    def _each(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _learn(self, new: list[str]) -> dict[str, bytes]:
-        """Encode new words: those of letters only many at a time, cut at the ids that end a word.
-
-        The tokenizer puts letters in lower case, and always cuts marks off the letters before them.
-        It groups marks with what a letter such as İ leaves behind, so letters have to stay letters.
-        """
-        low_ones = [w for w in new if w.isascii() and w.isalpha() and w.islower()]
-        rest = set(new).difference(low_ones)
-        heads = {w: w.rstrip(string.punctuation) for w in rest}
-        letters = {w: low for w, head in heads.items() if (low := head.replace("Σ", "σ").lower()).isalpha()}
-        plain = list(set(letters.values()).difference(self.words).union(low_ones))
-        tails = {w[len(heads[w]) :] for w in letters}
-        found = self._each(list(tails.union(rest.difference(letters))))
-        for i in range(0, len(plain), 10_000):
-            parts = [plain[j : j + 1000] for j in range(i, min(i + 10_000, len(plain)), 1000)]
+    def _learn(self, new: list[str]) -> list[bytes]:
+        """Encode words of letters only, many at a time, and cut their ids where a word ends."""
+        found: list[bytes] = []
+        for i in range(0, len(new), 10_000):
+            parts = [new[j : j + 1000] for j in range(i, min(i + 10_000, len(new)), 1000)]
             for part, encoded in zip(parts, self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False), strict=True):
                 ids = np.array(encoded.ids, "<u4")
                 ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
-                if len(ends) == len(part):
-                    raw = ids.tobytes()
-                    found.update(zip(part, (raw[i:j] for i, j in zip([0, *ends], ends, strict=False)), strict=True))
-                else:
-                    found.update(self._each(part))
-        found.update({w: (found[low] if low in found else self.words[low]) + found[w[len(heads[w]) :]] for w, low in letters.items()})
+                raw = ids.tobytes()
+                found += [raw[i:j] for i, j in zip([0, *ends], ends, strict=False)] if len(ends) == len(part) else self._each(part)
         return found
 
-    def _keep(self, found: dict[str, bytes]) -> None:
+    def _keep(self, words: list[str], found: list[bytes]) -> None:
         """Keep the words that were met before: most new words never come again."""
-        at = np.fromiter(map(hash, found), np.int64, len(found)) % len(self.met)
-        self.words.update(compress(found.items(), self.met[at]))
+        at = np.fromiter(map(hash, words), np.int64, len(words)) % len(self.met)
+        self.words.update(compress(zip(words, found, strict=True), self.met[at].tolist()))
         self.met[at] = True
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """Ids of each text; the tokenizer drops white space and never joins across it, so words stand alone."""
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words one after another, and how many each has."""
         if len(self.words) > _MOST_WORDS:  # words still in use come back from the old ones
             self.words, self.old = {}, self.words
             self.met[:] = False
+        names = words.to_numpy(zero_copy_only=False).tolist()
+        raw = list(map(self.words.get, names))
+        if self.old:
+            back = {w: self.old[w] for w, ids in zip(names, raw, strict=True) if ids is None and w in self.old}
+            self.words.update(back)
+            raw = [back.get(w) if ids is None else ids for w, ids in zip(names, raw, strict=True)]
+        letters = _only_letters(words).to_numpy(zero_copy_only=False).tolist()
+        missing = [i for i, ids in enumerate(raw) if ids is None]
+        for learn, at in (self._learn, [i for i in missing if letters[i]]), (self._each, [i for i in missing if not letters[i]]):
+            new = [names[i] for i in at]
+            found = learn(new)
+            self._keep(new, found)
+            for i, ids in zip(at, found, strict=True):
+                raw[i] = ids
+        return np.frombuffer(b"".join(raw), "<u4"), np.fromiter(map(len, raw), np.int64, len(raw)) // 4
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_look_up``, but letters are looked up in lower case and without the marks that follow them.
+
+        The tokenizer puts letters in lower case, and always cuts marks off the letters before them.
+        It groups marks with what some letters leave behind when it normalises them, so letters have
+        to stay letters.
+        """
+        heads = pc.utf8_rtrim(words, string.punctuation)
+        letters = _only_letters(heads)
+        marks = np.where(letters, pc.subtract(pc.binary_length(words), pc.binary_length(heads)), 0)
+        marked = np.flatnonzero(marks)
+        ends = [w[-n:] for w, n in zip(words.take(pa.array(marked)).to_pylist(), marks[marked].tolist(), strict=True)]
+        parts = pa.concat_arrays([pc.if_else(letters, pc.utf8_lower(heads), words), pa.array(ends, words.type)]).dictionary_encode()
+        ids, sizes = self._look_up(parts.dictionary)
+        at = parts.indices.to_numpy()
+        pairs = np.full((len(words), 2), len(sizes))  # letters, then marks; the last run is empty
+        pairs[:, 0], pairs[marked, 1] = at[: len(words)], at[len(words) :]
+        sizes = np.append(sizes, 0)
+        return _runs(ids, sizes, pairs.ravel()), sizes[pairs].sum(axis=1)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text; the tokenizer drops white space and never joins across it, so words stand alone."""
         split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
         found = split.flatten().dictionary_encode()
-        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
-        raw = list(map(self.words.get, words))
-        missing = [i for i, ids in enumerate(raw) if ids is None]
-        back = {w: self.old[w] for i in missing if (w := words[i]) in self.old}
-        self.words.update(back)
-        learnt = self._learn([w for i in missing if (w := words[i]) not in back])
-        for i in missing:
-            raw[i] = back[w] if (w := words[i]) in back else learnt[w]
-        self._keep(learnt)
-        sizes = np.fromiter(map(len, raw), np.int64, len(raw)) // 4
-        at, ids = found.indices.to_numpy(), np.frombuffer(b"".join(raw), "<u4")
-        n = sizes[at]
-        ends = np.concatenate([[0], np.cumsum(n)])
-        all_ids = ids[np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], n) + np.arange(ends[-1])].tobytes()
+        ids, sizes = self._encode_words(found.dictionary)
+        at = found.indices.to_numpy()
+        all_ids = _runs(ids, sizes, at).tobytes()
+        ends = np.concatenate([[0], np.cumsum(sizes[at])])
         cuts = (4 * ends[split.offsets.to_numpy() - split.offsets[0].as_py()]).tolist()
         return [all_ids[i:j] + self.end for i, j in zip(cuts, cuts[1:], strict=False)]
 
 
+@cache
+def _unstable_letters() -> str:
+    """Pattern of the letters that leave a mark behind when normalised or put in lower case, such as İ."""
+    letters = filter(str.isalpha, map(chr, range(sys.maxunicode + 1)))
+    return f"[{''.join(c for c in letters if not unicodedata.normalize('NFC', c).lower().isalpha())}]"
+
+
+def _only_letters(words: pa.Array) -> pa.Array:
+    """Which words hold nothing but letters, also once they are normalised and in lower case."""
+    return pc.and_not(pc.utf8_is_alpha(words), pc.match_substring_regex(words, _unstable_letters()))
+
+
+def _runs(ids: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The runs numbered ``at``, one after another; ``ids`` holds all runs, ``sizes`` their lengths."""
+    n = sizes[at]
+    before = np.cumsum(n) - n
+    return ids[np.repeat((np.cumsum(sizes) - sizes)[at] - before, n) + np.arange(n.sum())]
+
+
 @cache
 def shared_encoder(tokenizer_file: str, end: int) -> Encoder:
     """One encoder for all tasks of a worker process, which keeps the words it has learnt."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already gives each core a task
     return Encoder(tokenizer_file, end)
 
 
