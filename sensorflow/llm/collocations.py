@@ -21,8 +21,8 @@ from sensorflow.llm.common import store
 
 #: Marks and line breaks that end a piece become full stops, which stand alone between words.
 _ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
-#: Words taken at a time.
-_TOKENS = 1_000_000
+#: Words taken at a time; a task needs some 300 bytes for each.
+_TOKENS = 250_000
 #: Bits of the phrase filter's index; the filter takes 16 MB, whatever the corpus.
 _FILTER = 27
 #: Phrases that one summary should see at most; they reach their task in one Arrow batch.
@@ -68,6 +68,7 @@ def _phrases(langs: list[str], words: list[bytes], sizes: list[int], most_words:
 def _summaries(most_words: int, bits: int, parts: int):
     """Rows (part, keys, counts): the phrases of a chunk, by the upper ``bits`` bits of their hashes.
 
+    Phrases of each length have rows of their own, so that a task holds only one length at a time.
     Keys count from the start of their part. They are sorted and stored as the gaps between them,
     bytes of equal worth together, since the upper ones are mostly zero and compress well.
     """
@@ -75,11 +76,12 @@ def _summaries(most_words: int, bits: int, parts: int):
 
     def run(batches):
         for chunk in _chunks(batches):
-            keys = np.concatenate([k for _, _, k in _phrases(*chunk, most_words)]) >> np.uint64(64 - bits)
-            keys, counts = np.unique(keys, return_counts=True)
-            at = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) * np.uint64(span))
-            out = [(p, _gaps(keys[i:j] - np.uint64(p * span)), counts[i:j].astype("<u4").tobytes()) for p, i, j in zip(range(parts), at, at[1:], strict=False) if i < j]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)] if out else [pa.array([], pa.int32()), pa.array([], pa.binary()), pa.array([], pa.binary())], ["part", "keys", "counts"])
+            for _, _, keys in _phrases(*chunk, most_words):
+                keys, counts = np.unique(keys >> np.uint64(64 - bits), return_counts=True)
+                at = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) * np.uint64(span))
+                out = [(p, _gaps(keys[i:j] - np.uint64(p * span)), counts[i:j].astype("<u4").tobytes()) for p, i, j in zip(range(parts), at, at[1:], strict=False) if i < j]
+                if out:
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["part", "keys", "counts"])
 
     return run
 
@@ -147,7 +149,7 @@ def _survivors(least: int, bits: int, parts: int):
                 counts.append(np.frombuffer(n.as_buffer(), "<u4").astype(np.int64))
                 keys.append(_keys(gaps.as_buffer(), len(counts[-1])))
                 size += len(keys[-1])
-                if size > max(1_000_000, len(summary.keys)):
+                if size > max(250_000, len(summary.keys)):
                     summary.merge(keys, counts)
                     keys, counts, size = [], [], 0
         if summary:
@@ -156,6 +158,30 @@ def _survivors(least: int, bits: int, parts: int):
     return run
 
 
+def _counts(most_words: int, shared):
+    """Rows (lang, phrase, words, n): the phrases of a chunk that the filter lets through, and each language's words."""
+    shift = np.uint64(64 - _FILTER)
+
+    def run(batches):
+        for langs, words, sizes in _chunks(batches):
+            of = np.repeat(np.arange(len(langs)), sizes)
+            for n, starts, keys in _phrases(langs, words, sizes, most_words):
+                place = keys >> shift
+                hit = np.flatnonzero(shared.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
+                _, first, counts = np.unique(keys[hit], return_index=True, return_counts=True)
+                at = starts[hit[first]].tolist()
+                out = [langs[i] for i in of[at]], [b" ".join(words[i : i + n]).decode() for i in at], [n] * len(at), counts.tolist()
+                if n == 1:
+                    totals = Counter()
+                    for lang, total in zip(langs, np.bincount(of[starts], minlength=len(langs)).tolist(), strict=True):
+                        totals[lang] += total
+                    for column, values in zip(out, (totals.keys(), [None] * len(totals), [0] * len(totals), totals.values()), strict=True):
+                        column += values
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(out, (pa.string(), pa.string(), pa.int32(), pa.int64()), strict=True)], ["lang", "phrase", "words", "n"])
+
+    return run
+
+
 def frequent_phrases(docs: DataFrame, most_words: int = 4, least: int = 30) -> DataFrame:
     """(lang, phrase, words, n) of all phrases found ``least`` times or more, for (lang, text).
 
@@ -174,27 +200,7 @@ def frequent_phrases(docs: DataFrame, most_words: int = 4, least: int = 30) -> D
     passed = np.zeros(1 << (_FILTER - 6), np.uint64)
     passed[marks.column("at").to_numpy()] = marks.column("bits").to_numpy().view(np.uint64)
     shared = spark.sparkContext.broadcast(passed)
-
-    def count(batches):
-        shift = np.uint64(64 - _FILTER)
-        for langs, words, sizes in _chunks(batches):
-            of, out = np.repeat(np.arange(len(langs)), sizes), [[], [], [], []]
-            for n, starts, keys in _phrases(langs, words, sizes, most_words):
-                if n == 1:
-                    totals = Counter()
-                    for lang, total in zip(langs, np.bincount(of[starts], minlength=len(langs)).tolist(), strict=True):
-                        totals[lang] += total
-                    for column, values in zip(out, (totals.keys(), [None] * len(totals), [0] * len(totals), totals.values()), strict=True):
-                        column += values
-                place = keys >> shift
-                hit = np.flatnonzero(shared.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
-                _, first, counts = np.unique(keys[hit], return_index=True, return_counts=True)
-                at = starts[hit[first]].tolist()
-                for column, values in zip(out, ([langs[i] for i in of[at]], [b" ".join(words[i : i + n]).decode() for i in at], [n] * len(at), counts.tolist()), strict=True):
-                    column += values
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(out, (pa.string(), pa.string(), pa.int32(), pa.int64()), strict=True)], ["lang", "phrase", "words", "n"])
-
-    found = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, words int, n long")
+    found = docs.select("lang", "text").mapInArrow(_counts(most_words, shared), "lang string, phrase string, words int, n long")
     return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("phrase").isNull())
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from sensorflow.llm import collocations
 
@@ -58,3 +61,18 @@ def test_summary_keeps_all_frequent_keys_within_its_capacity():
     found, counts = np.unique(keys, return_counts=True)
     assert np.isin(found[counts >= 30], summary.survivors()).all()
     assert len(summary.survivors()) < 1000 or summary.lost < 29
+
+
+def test_tasks_hold_few_words_at_a_time():
+    """Both passes over 1.2 million words of made-up text; a million held at once take 129 MB."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(map(str, rng.zipf(1.3, 2000) % 100_000)) for _ in range(600)]
+    batches = [pa.record_batch([["en"] * 100, texts[i : i + 100]], ["lang", "text"]) for i in range(0, 600, 100)]
+    some = SimpleNamespace(value=np.ones(1 << 21, np.uint64))
+    for task in (collocations._summaries(4, 34, 64), collocations._counts(4, some)):
+        tracemalloc.start()
+        try:
+            assert sum(out.num_rows for out in task(iter(batches)))
+            assert tracemalloc.get_traced_memory()[1] < 80e6
+        finally:
+            tracemalloc.stop()
